@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payframe.functions.numeric import EXACT_SUM_TYPE, safe_ratio
+from payframe.functions.numeric import EXACT_SUM_TYPE, safe_ratio, truncate_to_int
 from payframe.operators.cleaning import ENTRY_COLUMNS, clean_salary
 from payframe.operators.numbering import number_rows
 from payframe.operators.pay import PAYROLL_COLUMNS, merge_payroll, parse_submissions, payroll, quarantined
@@ -31,7 +31,8 @@ from payframe.plans.notes import EDIT_COLUMNS, text_edit_columns
 from payframe.plans.roster import THRESHOLD
 from payframe.session import scratch_path
 from payframe.sources.tables import read_table_stream, write_table
-from payframe.functions.numeric import truncate_to_int
+
+HIT_COLUMNS = ["roster_id", "position", "entry_id", "salary", "salary_int"]
 
 # How long after its original a repeated delivery may still arrive.
 COPY_DELAY = "4 days"
@@ -148,7 +149,7 @@ def stream_roster_summary(
     running = _deduplicated_entries(spark, data_dir, max_files_per_trigger).groupBy("roster_id").agg(
         F.count(F.lit(1)).alias("n_entries"),
         F.count(s).alias("n_salaries"),
-        F.sum(as_dec).alias("_total_dec"),
+        F.try_sum(as_dec).alias("_total_dec"),
         F.sum(s).alias("_total_dbl"),
         F.count_if(s.isNotNull() & as_dec.isNull()).alias("_n_unfit"),
         F.min(s).alias("min_salary"),
@@ -170,7 +171,8 @@ def stream_threshold_hits(
 
     A roster's positions shift when an entry with a smaller seq arrives later, so each
     micro-batch appends its new entries to an internal entries table and renumbers only
-    the rosters it touched; their hit partitions are replaced, others stay as written.
+    the rosters it touched.  The new hits snapshot is the previous one without those
+    rosters plus their fresh hits, so untouched rosters are never renumbered.
     """
     output = output or scratch_path(spark, "stream-hits")
     checkpoint = checkpoint or scratch_path(spark, "stream-hits-checkpoint")
@@ -178,10 +180,10 @@ def stream_threshold_hits(
     hits_table = f"{output.rstrip('/')}/hits"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Entries of earlier batches plus this batch, deduplicated again so a replayed
-        # batch or a late copy adds nothing.
         batch_path = f"{entries_table}/batch={batch_id}"
         write_table(batch.select(*ENTRY_COLUMNS), batch_path)
+        # Entries of earlier batches plus this one, deduplicated again so a replayed
+        # batch or a late copy adds nothing.
         all_entries = spark.read.parquet(entries_table).where(F.col("batch") <= batch_id)
         all_entries = all_entries.dropDuplicates(["entry_id"]).select(*ENTRY_COLUMNS)
         touched = spark.read.parquet(batch_path).select("roster_id").distinct()
@@ -191,18 +193,15 @@ def stream_threshold_hits(
             "roster_id", "position", "entry_id", "salary",
             truncate_to_int(F.col("salary")).alias("salary_int"),
         )
-        (
-            hits.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("roster_id")
-            .parquet(hits_table)
-        )
+        previous = _latest_snapshot(spark, hits_table, before=batch_id)
+        if previous is not None:
+            kept = spark.read.parquet(previous).join(touched, on="roster_id", how="left_anti")
+            hits = kept.select(*HIT_COLUMNS).unionByName(hits)
+        write_table(hits, _snapshot_path(hits_table, batch_id))
 
     clean = _deduplicated_entries(spark, data_dir, max_files_per_trigger)
     _run(clean.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(hits_table).select(
-        F.col("roster_id").cast("bigint").alias("roster_id"), "position", "entry_id", "salary", "salary_int"
-    )
+    return read_snapshot(spark, hits_table).select(*HIT_COLUMNS)
 
 
 def stream_pay_ingest(
