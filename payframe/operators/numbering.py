@@ -6,8 +6,10 @@ large share of all rows.  ``number_rows`` instead
 
 1. range-partitions the rows on (group keys, order keys) into blocks of similar size, so
    a large group is split across many blocks,
-2. checkpoints that layout, which pins every row to its block (the range bounds come from
-   sampling, so recomputing them could move rows) and cuts the lineage,
+2. writes that layout as a parquet table in the shared checkpoint folder, which pins
+   every row to its block (the range bounds come from sampling, so recomputing them
+   could move rows), survives executor loss and cuts the lineage; the offsets below
+   read back only the block and group columns,
 3. numbers rows inside each block from their place in the sorted block,
 4. adds, per (block, group), the count of the group's rows in earlier blocks.
 
@@ -26,7 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payframe.session import checkpoint_dir
+from payframe.session import scratch_path
+from payframe.sources.tables import write_and_reload
 
 _BLOCK = "_nr_block"
 _LOCAL = "_nr_local"
@@ -52,7 +55,6 @@ def number_rows(
     ``F.col("salary").asc_nulls_last()``.  Group columns must not be NULL.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
     keys = [F.col(g).asc() for g in groups] + [_sort_key(c) for c in order_by]
@@ -67,8 +69,8 @@ def number_rows(
             _LOCAL,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_BLOCK).cast("bigint"), 33),
         )
-        .checkpoint(eager=True)
     )
+    placed = write_and_reload(placed, scratch_path(spark, "numbered-blocks"))
 
     per_block = placed.groupBy(_BLOCK, *groups).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_LOCAL).alias(_FIRST)
