@@ -14,6 +14,7 @@ from payframe.operators.deviation import (
 from payframe.operators.lists import (
     append_batches,
     apply_batches,
+    concat_lists,
     insert_sorted_batches,
     insert_value,
     invalid_hires,
@@ -43,6 +44,7 @@ __all__ = [
     "append_batches",
     "apply_batches",
     "clean_salary",
+    "concat_lists",
     "count_at_least",
     "count_at_most",
     "deviation_from_group_mean",

@@ -195,3 +195,22 @@ def insert_value(entries: DataFrame, value: float) -> DataFrame:
         name="pos",
     )
     return numbered.select("roster_id", "pos", "entry_id", "salary", "is_new")
+
+
+def concat_lists(
+    lists: list[DataFrame],
+    order_by: str = "seq",
+    partition_by: tuple[str, ...] = ("roster_id",),
+    name: str = "pos",
+) -> DataFrame:
+    """Lists one after another per group, duplicates kept, renumbered 1..n.
+
+    Each input is tagged with its place in ``lists``; the result's order is (tag, the
+    input's own order column), so chaining never needs the inputs' positions to line up.
+    """
+    tagged = [df.withColumn("_part", F.lit(i)) for i, df in enumerate(lists)]
+    union = tagged[0]
+    for df in tagged[1:]:
+        union = union.unionByName(df)
+    numbered = number_rows(union, order_by=["_part", order_by], partition_by=list(partition_by), name=name)
+    return numbered.drop("_part")

@@ -184,3 +184,13 @@ def test_latest_submission_wins_and_upsert_is_idempotent(spark, scratch):
     assert merged == {50: 2, 51: 5, 52: 6}
     full = dict(_collect(plans.net_pay_payroll(spark, d, output=f"{scratch}/p", quarantine_output=f"{scratch}/q"), "emp_id", "submission_id"))
     assert full == merged
+
+
+def test_concat_lists_keeps_order_and_duplicates(spark):
+    from payframe.operators.lists import concat_lists
+
+    schema = "roster_id long, seq long, salary double"
+    new = spark.createDataFrame([(1, 1, 350.0), (1, 2, 90.0)], schema)
+    old = spark.createDataFrame([(1, 5, 175.0), (1, 9, 100.0), (1, 12, 90.0)], schema)
+    got = [r.salary for r in sorted(concat_lists([new, old]).collect(), key=lambda r: r.pos)]
+    assert got == [350.0, 90.0, 175.0, 100.0, 90.0]
