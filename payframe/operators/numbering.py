@@ -52,18 +52,20 @@ def number_rows(
     """Add ``name``: the 1-based place of each row in ``order_by`` order within its group.
 
     ``order_by`` holds column names (ascending) or sort expressions such as
-    ``F.col("salary").asc_nulls_last()``.  Group columns must not be NULL.
+    ``F.col("salary").asc_nulls_last()``.  Group columns must not be NULL.  ``blocks``
+    fixes the number of range blocks; by default Spark sizes them.
     """
     spark = df.sparkSession
-    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
     keys = [F.col(g).asc() for g in groups] + [_sort_key(c) for c in order_by]
 
     # monotonically_increasing_id is (partition index << 33) + row index in the partition;
     # after the sort it is the row's place inside its block.
+    # Without an explicit block count, adaptive execution merges neighbouring ranges up to
+    # its advisory partition size; merged ranges stay contiguous, so blocks stay in order.
+    ranged = df.repartitionByRange(blocks, *keys) if blocks else df.repartitionByRange(*keys)
     placed = (
-        df.repartitionByRange(n_blocks, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(_BLOCK, F.spark_partition_id())
         .withColumn(
             _LOCAL,
