@@ -47,3 +47,19 @@ def test_hot_roster_spreads_over_blocks(spark):
     sizes = [r["count"] for r in spark.read.parquet(path).groupBy("block").count().collect()]
     assert len(sizes) >= 12
     assert max(sizes) <= 3 * (sum(sizes) / 16)
+
+
+def test_blocks_sized_by_adaptive_execution_number_exactly(spark):
+    df, rows = _skewed(spark, n=6000)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set(key, "4k")
+    try:
+        got = number_rows(df, order_by=["roster_id", "seq"], name="position")
+        result = {r.entry_id: r.position for r in got.select("entry_id", "position").collect()}
+    finally:
+        spark.conf.set(key, before)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ordered = sorted(rows, key=lambda r: (r[1], r[2]))
+    assert result == {r[0]: i for i, r in enumerate(ordered, start=1)}
