@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -38,7 +39,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch of texts into runs of about ``limit`` bytes; a longer text stays whole."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < len(texts):
@@ -53,7 +54,7 @@ def shingle_hashes(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndar
 
     Text ``i`` has the sorted set ``hashes[bounds[i]:bounds[i + 1]]``.
     """
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     n_bytes = int(offsets[-1] - offsets[0]) if len(texts) else 0

@@ -25,7 +25,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarray
     sets = len(sizes)
     best = np.full(sets * slots, np.iinfo(np.uint64).max, dtype=np.uint64)
     owner = np.repeat(np.arange(sets, dtype=np.int64), sizes)
-    order = np.tile(np.arange(slots, dtype=np.uint16), (len(hashes), 1))
+    order = np.tile(np.arange(slots, dtype=np.uint8 if slots <= 256 else np.uint16), (len(hashes), 1))
     seeds = hashes.astype(np.uint64, copy=True)
     for step in range(slots):
         if not len(seeds):
