@@ -49,41 +49,59 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
         start = stop
 
 
+class Words:
+    """The words of some texts as places in their joined bytes.
+
+    Word ``w`` is ``raw[starts[w]:stops[w]]``, and text ``i`` has the words
+    ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    def __init__(self, raw: np.ndarray, edges: np.ndarray) -> None:
+        self.raw = raw
+        inside = ~_GAP[raw]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        cuts = edges[1:-1][edges[1:-1] < len(raw)]
+        first[cuts] = inside[cuts]
+        last = inside.copy()
+        last[:-1] &= ~inside[1:] | first[1:]
+        self.starts, self.stops = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.bounds = np.searchsorted(self.starts, edges)
+        # A hash is sum(byte[i] * BASE**i) over a word's bytes, read off running totals.
+        self._totals = np.zeros(len(raw) + 1, dtype=np.uint64)
+        np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(raw)), out=self._totals[1:])
+        self._shift = _powers(_BASE_INVERSE, len(raw))[self.starts]
+
+    def hashes(self, stops: np.ndarray) -> np.ndarray:
+        """Hash of each word up to ``stops``, with A-Z lower-cased."""
+        return mix64((self._totals[stops] - self._totals[self.starts]) * self._shift)
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Split texts into words; null and empty texts have none."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if not len(texts):
+        return Words(np.empty(0, np.uint8), np.zeros(1, np.int64))
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    size = int(offsets[-1] - offsets[0])
+    raw = np.frombuffer(data, np.uint8, count=size, offset=int(offsets[0])) if size else np.empty(0, np.uint8)
+    return Words(raw, offsets - offsets[0])
+
+
 def shingle_hashes(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text: (hashes, bounds).
 
     Text ``i`` has the sorted set ``hashes[bounds[i]:bounds[i + 1]]``.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    n_bytes = int(offsets[-1] - offsets[0]) if len(texts) else 0
-    if not n_bytes:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    raw = np.frombuffer(data, dtype=np.uint8, count=n_bytes, offset=int(offsets[0]))
-    edges = offsets - offsets[0]
-
-    inside = ~_GAP[raw]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    cuts = edges[1:-1][edges[1:-1] < n_bytes]
-    first[cuts] = inside[cuts]
-    last = inside.copy()
-    last[:-1] &= ~inside[1:] | first[1:]
-    starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-
-    # A word's hash is sum(byte[i] * BASE**i) over its bytes, read off running totals.
-    totals = np.zeros(n_bytes + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n_bytes), out=totals[1:])
-    word = mix64((totals[stops] - totals[starts]) * _powers(_BASE_INVERSE, n_bytes)[starts])
-
-    word_bounds = np.searchsorted(starts, edges)
+    split = words_of(texts)
+    word = split.hashes(split.stops)
     joined = np.zeros(len(word), dtype=np.uint64)
     count = len(word)
     for k in range(words):
         joined[: max(0, count - k)] = mix64(joined[: max(0, count - k)] * np.uint64(31) + word[k:])
     sets, bounds = [], np.zeros(len(texts) + 1, dtype=np.int64)
-    for i, (a, b) in enumerate(zip(word_bounds[:-1].tolist(), word_bounds[1:].tolist())):
+    for i, (a, b) in enumerate(zip(split.bounds[:-1].tolist(), split.bounds[1:].tolist())):
         if b - a >= words:
             found = np.unique(joined[a : b - words + 1])
         elif b > a:
@@ -95,4 +113,4 @@ def shingle_hashes(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndar
             found = word[:0]
         sets.append(found)
         bounds[i + 1] = bounds[i] + len(found)
-    return np.concatenate(sets), bounds
+    return np.concatenate([word[:0], *sets]), bounds
