@@ -138,8 +138,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links of similarity 0.75 or more on word shingles.
 
-    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable) and kept
-    (doc_id = component_id), one row per input row.  Texts without words, empty or null
+    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable), kept
+    (doc_id = component_id) and text_sha256, one row per input row.  Texts without words, empty or null
     are linked with nothing.  A null doc_id is never a component_id while its component
     holds another.  Other columns are not read.
     """
@@ -190,9 +190,10 @@ def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     linked = rows.where("n_shingles > 0").join(component, "digest")
     alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     return (
-        linked.select("doc_id", "n_shingles", "component_id")
-        .unionByName(alone.select("doc_id", "n_shingles", "component_id"))
+        linked.unionByName(alone, allowMissingColumns=True)
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .withColumn("text_sha256", F.lower(F.hex("digest")))
+        .select("doc_id", "n_shingles", "component_id", "kept", "text_sha256")
     )
 
 

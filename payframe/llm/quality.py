@@ -11,12 +11,13 @@ its words repeats the word before, is in capitals or ends in a symbol.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payframe.llm.shingles import mix64, text_slices, words_of
 from payframe.sources.tables import table_path
@@ -111,12 +112,14 @@ def train_quality(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS
     return fit_ordinal(lists.flatten().to_numpy(), bounds, rows.column("grade").to_numpy())
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame, model: OrdinalModel, least: float = 0.5, carry: Sequence[str] = ()
+) -> DataFrame:
     """Grade every row of ``docs`` (``doc_id``, ``text``): doc_id, expected_grade, p_top, kept.
 
     ``p_top`` is the chance of the highest grade; ``kept`` says if it is ``least`` or more.
-    Null and empty texts have only the features of a text without words.  Rows may repeat;
-    other columns are not read.
+    Null and empty texts have only the features of a text without words.  Rows may repeat.
+    Other columns are not read, but for those to ``carry`` along.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.thresholds))
 
@@ -126,13 +129,17 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.5) ->
             start = 0
             for texts in text_slices(batch.column("text")):
                 above = ready.above(*text_features(texts))
-                ids = batch.column("doc_id").slice(start, len(texts))
-                columns = [ids, pa.array(above.sum(axis=1)), pa.array(above[:, -1]), pa.array(above[:, -1] >= least)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "expected_grade", "p_top", "kept"])
+                part = batch.slice(start, len(texts))
+                columns = [above.sum(axis=1), above[:, -1], above[:, -1] >= least]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *map(pa.array, columns), *(part.column(c) for c in carry)],
+                    ["doc_id", "expected_grade", "p_top", "kept", *carry],
+                )
                 start += len(texts)
 
-    schema = "doc_id bigint, expected_grade double, p_top double, kept boolean"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = StructType.fromDDL("doc_id bigint, expected_grade double, p_top double, kept boolean")
+    schema = StructType([*schema.fields, *(docs.schema[c] for c in carry)])
+    return docs.select(*dict.fromkeys(["doc_id", "text", *carry])).mapInArrow(run, schema)
 
 
 def label_grades(labels: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payframe.llm.shingles import text_slices
 from payframe.sources.tables import table_path
@@ -117,13 +118,17 @@ def find_secrets(text: str) -> list[tuple[int, str, int, int]]:
     return sorted(found)
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Secrets of every row of ``docs`` (``doc_id``, ``text``): doc_id, text and secrets.
 
     ``secrets`` is an array of kind, start and end in code points, end exclusive, ordered
-    by start; it is empty for null and empty texts.  Other columns are not read.
+    by start; it is empty for null and empty texts.  Other columns are not read, but for
+    those to ``carry`` along.
     """
-    schema = "doc_id bigint, text string, secrets array<struct<kind: string, start: int, end: int>>"
+    schema = StructType.fromDDL(
+        "doc_id bigint, text string, secrets array<struct<kind: string, start: int, end: int>>"
+    )
+    schema = StructType([*schema.fields, *(docs.schema[c] for c in carry)])
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +139,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                     [{"kind": kind, "start": a, "end": b} for a, _, b, kind in find_secrets(text or "")]
                     for text in texts.to_pylist()
                 ]
-                ids = batch.column("doc_id").slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, texts, pa.array(found, spans)], ["doc_id", "text", "secrets"])
+                part = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), texts, pa.array(found, spans), *(part.column(c) for c in carry)],
+                    ["doc_id", "text", "secrets", *carry],
+                )
                 start += len(texts)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text", *carry).mapInArrow(run, schema)
 
 
 def redacted(text: str = "text", secrets: str = "secrets", mask: str = "[secret]") -> Column:
