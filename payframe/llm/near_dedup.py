@@ -10,6 +10,7 @@ ends when a round finds no new link.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -86,9 +87,12 @@ def _bucket_keys(shifts: Sequence[int]) -> Column:
 
 
 def _candidates(nodes: DataFrame, shifts: Sequence[int], scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of a bucket's hub and its members outside the hub's component."""
+    """Pairs (a, b) of a bucket's hub and its members outside the hub's component.
+
+    Within a round, buckets with the same members choose the same hub.
+    """
     members = nodes.select("node", "label", "n_shingles", F.explode(_bucket_keys(shifts)).alias("key"))
-    hub = F.min_by(F.struct("node", "label", "n_shingles"), F.xxhash64("node", "key"))
+    hub = F.min_by(F.struct("node", "label", "n_shingles"), F.xxhash64("node", F.lit(max(shifts, default=0))))
     hubs = (
         members.groupBy("key")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"), hub.alias("hub"))
@@ -100,10 +104,11 @@ def _candidates(nodes: DataFrame, shifts: Sequence[int], scratch: Scratch) -> Da
     return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep the pairs whose full sets have a similarity of 0.75 or more."""
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    both = sides.join(sets, "node").groupBy("a", "b").agg(F.collect_list("shingles").alias("sets"))
+    needed = scratch.save(sides.select("node").distinct())
+    both = sides.join(sets.join(needed, "node", "left_semi"), "node").groupBy("a", "b").agg(F.collect_list("shingles").alias("sets"))
     shared = F.size(F.array_intersect(F.col("sets")[0], F.col("sets")[1]))
     union = F.size(F.col("sets")[0]) + F.size(F.col("sets")[1]) - shared
     return both.where(shared * 100 >= union * 75).select("a", "b")
@@ -168,9 +173,13 @@ def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     sets = scratch.save(_shingle_sets(contents.join(labelled.select("digest", "node"), "digest"), words))
 
     shifts: list[int] = []
+    tested: list[DataFrame] = []
     while len(shifts) == 0 or shifts[0] < BANDS:
-        pairs = scratch.save(_candidates(labelled, shifts, scratch))
-        links = scratch.save(_confirmed(pairs, sets))
+        pairs = _candidates(labelled, shifts, scratch)
+        if tested:
+            pairs = pairs.join(functools.reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
+        tested.append(scratch.save(pairs))
+        links = scratch.save(_confirmed(tested[-1], sets, scratch))
         found = not links.isEmpty()
         if found:
             label = labelled.select("node", "label")
