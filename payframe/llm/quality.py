@@ -92,7 +92,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS
     ``ratings`` has ``doc_id`` and ``grade`` (0 is worst).  At most ``most`` of them, chosen
     by a hash of the doc_id, are joined with ``docs`` and fitted here.
     """
-    chosen = ratings.where("doc_id is not null and grade is not null").distinct()
+    chosen = ratings.select("doc_id", "grade").where("doc_id is not null and grade is not null").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "grade").limit(most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
