@@ -1,11 +1,13 @@
 """Column-level helpers: numeric rules, strict parsing, text edits and templates."""
 
 from payframe.functions.numeric import (
-    EXACT_SUM_TYPE,
-    exact_sum,
     finite_or_null,
+    mean_of,
+    merged_parts,
     round_half_up,
     safe_ratio,
+    sum_parts,
+    total_of,
     truncate_to_int,
 )
 from payframe.functions.parse import parse_decimal_number, parse_int_strict
@@ -20,19 +22,21 @@ from payframe.functions.text import (
 
 __all__ = [
     "DEFAULT_SUFFIX",
-    "EXACT_SUM_TYPE",
     "active_templates",
     "append_text",
-    "exact_sum",
     "fill_template",
     "finite_or_null",
     "lower_text",
+    "mean_of",
+    "merged_parts",
     "parse_decimal_number",
     "parse_int_strict",
     "replace_literal",
     "reverse_text",
     "round_half_up",
     "safe_ratio",
+    "sum_parts",
     "template_for",
+    "total_of",
     "truncate_to_int",
 ]

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 _BIGINT_LOW = -9.223372036854775808e18
 _BIGINT_HIGH = 9.223372036854775808e18
 
-# Exact sums go through this decimal type: 28 integer digits and 10 decimals hold every
-# salary with at most ten decimals, and the sum does not depend on partition order.
-EXACT_SUM_TYPE = "decimal(38,10)"
+# Exact sums add salaries as decimals, so they do not depend on the order of the rows.
+# Amounts below a million millions keep 18 decimals; larger ones, which a double gives with
+# at most five decimals, are summed on their own so that they cannot blur the rest.
+_SMALL_BELOW = 1e12
+_SMALL_TYPE = "decimal(38,18)"
+_LARGE_TYPE = "decimal(38,5)"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,16 +49,60 @@ def truncate_to_int(c: Column | str) -> Column:
     return _col(c).try_cast("int")
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column computed in decimal, so it is exact and order-independent.
+def sum_parts(c: Column | str) -> dict[str, Column]:
+    """Aggregates that together hold the exact sum of a double column.
 
-    Falls back to the plain double sum only when the decimal sum would overflow.
+    ``huge`` adds amounts of 1e33 and more as doubles; nothing holds those exactly.
     """
     c = _col(c)
-    as_dec = c.try_cast(EXACT_SUM_TYPE)
-    dec = F.try_sum(as_dec)
-    all_fit = F.count_if(c.isNotNull() & as_dec.isNull()) == F.lit(0)
-    return F.coalesce(F.when(all_fit, dec).cast("double"), F.sum(c))
+    small = F.when(F.abs(c) < F.lit(_SMALL_BELOW), c.try_cast(_SMALL_TYPE))
+    large = F.when(F.abs(c) >= F.lit(_SMALL_BELOW), c.try_cast(_LARGE_TYPE))
+    return {
+        "small": F.sum(small),
+        "large": F.sum(large),
+        "huge": F.sum(F.when(c.isNotNull() & small.isNull() & large.isNull(), c)),
+    }
+
+
+def merged_parts(parts: dict[str, Column]) -> dict[str, Column]:
+    """Aggregates that add up parts of several sums."""
+    return {
+        "small": F.sum(parts["small"]).cast(_SMALL_TYPE),
+        "large": F.sum(parts["large"]).cast(_LARGE_TYPE),
+        "huge": F.sum(parts["huge"]),
+    }
+
+
+def _no_large(parts: dict[str, Column]) -> Column:
+    return F.coalesce(parts["large"], F.lit(0)) == F.lit(0)
+
+
+def _with_huge(exact: Column, huge: Column) -> Column:
+    return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)
+
+
+def total_of(parts: dict[str, Column]) -> Column:
+    """The exact sum as the nearest double; 0 when nothing was summed."""
+    small = F.coalesce(parts["small"], F.lit(0).cast(_SMALL_TYPE))
+    exact = F.when(_no_large(parts), small.cast("double")).otherwise((small + parts["large"]).cast("double"))
+    return _with_huge(exact, parts["huge"])
+
+
+def mean_of(parts: dict[str, Column], count: Column) -> Column:
+    """The exact sum divided by ``count`` as the nearest double; NULL when nothing was summed.
+
+    A decimal quotient keeps too few decimals, so the whole part and the rest are divided
+    apart and put together with 24 decimals.
+    """
+    n = F.when(count > 0, count).cast("decimal(15,0)")
+    small = F.coalesce(parts["small"], F.lit(0).cast(_SMALL_TYPE))
+    rest = small % n
+    whole = ((small - rest) / n).cast("decimal(13,0)")
+    fraction = (rest.cast("decimal(33,18)") / n).cast("decimal(25,24)")
+    exact = F.when(_no_large(parts), (whole + fraction).cast("double")).otherwise(
+        ((small + parts["large"]) / n).cast("double")
+    )
+    return _with_huge(exact, parts["huge"] / n.cast("double"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

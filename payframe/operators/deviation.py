@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payframe.functions.numeric import round_half_up, safe_ratio
 from payframe.operators.stats import global_mean, group_mean
+from payframe.session import Scratch
 
 
 def direction(salary: Column, mean: Column) -> Column:
@@ -38,11 +39,11 @@ def deviation_from_group_mean(
 ) -> DataFrame:
     """Attach each group's mean and the deviation of every row from it.
 
-    The per-group means are joined back on the group key.  Adaptive execution broadcasts
-    them when the group count is small; otherwise the join shuffles on the key and the
-    skew-join rule splits an oversized group's partition.
+    The per-group means are written first and joined back on the group key.  Spark
+    broadcasts them when they are few; otherwise the join shuffles on the key, and as its
+    inputs are plain shuffles, adaptive execution splits an oversized group's partition.
     """
-    means = group_mean(entries, by, mean_col)
+    means = Scratch(entries.sparkSession, "group-means").save(group_mean(entries, by, mean_col))
     return with_deviation(entries.join(means, on=list(by), how="left"), mean_col)
 
 

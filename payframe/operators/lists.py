@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from payframe.functions.numeric import finite_or_null
 from payframe.operators.numbering import number_rows
+from payframe.session import Scratch
 
 VALID_PLACEMENTS = ("front", "back", "sorted")
 LIST_COLUMNS = ["roster_id", "pos", "source", "item_id", "salary"]
@@ -146,12 +147,13 @@ def apply_batches(entries: DataFrame, hires: DataFrame) -> DataFrame:
     valid = valid_hires(hires)
     items = _entry_items(entries).unionByName(_hire_items(valid))
     # The last sorted batch of each roster, as one comparable (time, id) pair.  One row per
-    # roster with a sorted batch; adaptive execution broadcasts it when small.
+    # roster with a sorted batch, written so that the join can split an oversized roster.
     last_sorted = (
         valid.where(F.col("placement") == F.lit("sorted"))
         .groupBy("roster_id")
         .agg(F.max(F.struct(_batch_time().alias("t"), F.col("batch_id").alias("b"))).alias("_last"))
     )
+    last_sorted = Scratch(entries.sparkSession, "last-sorted").save(last_sorted)
     items = items.join(last_sorted, on="roster_id", how="left")
     batch = F.struct(F.col("_batch_time").alias("t"), F.col("batch_id").alias("b"))
     is_hire = F.col("source") == F.lit("hire")

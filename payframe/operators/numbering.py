@@ -9,7 +9,7 @@ large share of all rows.  ``number_rows`` instead
 2. writes that layout as a parquet table in the shared checkpoint folder, which pins
    every row to its block (the range bounds come from sampling, so recomputing them
    could move rows), survives executor loss and cuts the lineage; the offsets below
-   read back only the block and group columns,
+   read back only the block and group columns, and the table goes when the session ends,
 3. numbers rows inside each block from their place in the sorted block,
 4. adds, per (block, group), the count of the group's rows in earlier blocks.
 
@@ -28,8 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payframe.session import scratch_path
-from payframe.sources.tables import write_and_reload
+from payframe.session import Scratch
 
 _BLOCK = "_nr_block"
 _LOCAL = "_nr_local"
@@ -55,7 +54,6 @@ def number_rows(
     ``F.col("salary").asc_nulls_last()``.  Group columns must not be NULL.  ``blocks``
     fixes the number of range blocks; by default Spark sizes them.
     """
-    spark = df.sparkSession
     groups = list(partition_by)
     keys = [F.col(g).asc() for g in groups] + [_sort_key(c) for c in order_by]
 
@@ -72,7 +70,7 @@ def number_rows(
             F.monotonically_increasing_id() - F.shiftleft(F.col(_BLOCK).cast("bigint"), 33),
         )
     )
-    placed = write_and_reload(placed, scratch_path(spark, "numbered-blocks"))
+    placed = Scratch(df.sparkSession, "numbered-blocks").save(placed)
 
     per_block = placed.groupBy(_BLOCK, *groups).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_LOCAL).alias(_FIRST)

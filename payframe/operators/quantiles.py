@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payframe.session import Scratch
+
 # Quartiles and the 90th percentile.
 DEFAULT_PROBABILITIES = (0.25, 0.5, 0.75, 0.9)
 # Rank error of at most n / 10000, well inside a 1 % allowance.
@@ -45,13 +47,14 @@ def roster_quantiles(
 def median_split(entries: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Label each salary 'upper' (>= the roster's estimated median) or 'lower'.
 
-    The per-roster medians are joined back on roster_id; adaptive execution broadcasts
-    them when small and otherwise splits an oversized roster's partition in the join.
+    The per-roster medians are written first and joined back on roster_id: broadcast when
+    they are few, otherwise with an oversized roster's partition split by adaptive execution.
     """
     with_salary = entries.where(F.col("salary").isNotNull())
     medians = with_salary.groupBy("roster_id").agg(
         F.percentile_approx("salary", 0.5, accuracy).alias("_median")
     )
+    medians = Scratch(entries.sparkSession, "medians").save(medians)
     side = F.when(F.col("salary") >= F.col("_median"), F.lit("upper")).otherwise(F.lit("lower"))
     return with_salary.join(medians, on="roster_id", how="inner").select(
         "entry_id", "roster_id", "salary", side.alias("side")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payframe.functions.numeric import exact_sum, safe_ratio
+from payframe.functions.numeric import mean_of, sum_parts, total_of
 
 SUMMARY_COLUMNS = ["n_entries", "n_salaries", "total", "mean", "min_salary", "max_salary"]
 
@@ -20,17 +20,17 @@ SUMMARY_COLUMNS = ["n_entries", "n_salaries", "total", "mean", "min_salary", "ma
 def summary_aggregates(salary: str = "salary") -> list[Column]:
     """Aggregates of one summary row: entries, salaries, exact total, mean, min, max.
 
-    ``total`` is the decimal sum rounded once to double (0 when there are no salaries);
-    ``mean`` divides that total by the salary count, NULL when there are none.
+    ``total`` is the exact sum (0 when there are no salaries) and ``mean`` the exact sum
+    divided by the salary count (NULL when there are none), each rounded once to double.
     """
     s = F.col(salary)
-    total = F.coalesce(exact_sum(s), F.lit(0.0))
+    parts = sum_parts(s)
     n_salaries = F.count(s)
     return [
         F.count(F.lit(1)).alias("n_entries"),
         n_salaries.alias("n_salaries"),
-        total.alias("total"),
-        safe_ratio(total, n_salaries.cast("double")).alias("mean"),
+        total_of(parts).alias("total"),
+        mean_of(parts, n_salaries).alias("mean"),
         F.min(s).alias("min_salary"),
         F.max(s).alias("max_salary"),
     ]
@@ -47,14 +47,13 @@ def salary_summary(entries: DataFrame, by: Sequence[str] = ("roster_id",)) -> Da
 def group_mean(entries: DataFrame, by: Sequence[str] = ("roster_id",), name: str = "mean") -> DataFrame:
     """Mean salary per group from the exact total, as (by..., name)."""
     s = F.col("salary")
-    total = exact_sum(s)
-    return entries.groupBy(*by).agg(safe_ratio(total, F.count(s).cast("double")).alias(name))
+    return entries.groupBy(*by).agg(mean_of(sum_parts(s), F.count(s)).alias(name))
 
 
 def global_mean(entries: DataFrame, name: str = "mean") -> DataFrame:
     """The overall mean salary as a one-row frame."""
     s = F.col("salary")
-    return entries.agg(safe_ratio(exact_sum(s), F.count(s).cast("double")).alias(name))
+    return entries.agg(mean_of(sum_parts(s), F.count(s)).alias(name))
 
 
 def count_at_most(entries: DataFrame, value: float, by: Sequence[str] = ("roster_id",)) -> DataFrame:

@@ -36,9 +36,11 @@ from payframe.plans.roster import (
     indexed_threshold_positions,
     insert_value_sorted,
     load_roster_entries,
+    late_entries_report,
     number_roster_rows,
     number_rows_global,
     positions_at_least_global,
+    roster_salary_changes,
     roster_salary_summary,
     slice_sorted_roster,
     sort_all_ascending,
@@ -65,6 +67,7 @@ __all__ = [
     "insert_hires_sorted",
     "insert_value_sorted",
     "invalid_hire_batches",
+    "late_entries_report",
     "load_roster_entries",
     "net_monthly_pay",
     "net_pay_lines",
@@ -76,6 +79,7 @@ __all__ = [
     "prepend_hires",
     "quarantine_pay_submissions",
     "roster_maintenance",
+    "roster_salary_changes",
     "roster_salary_summary",
     "slice_sorted_roster",
     "sort_all_ascending",

@@ -21,7 +21,7 @@ from payframe.operators.pay import (
     quarantined,
     with_net_pay,
 )
-from payframe.session import checkpoint_dir, scratch_path
+from payframe.session import scratch_path
 from payframe.sources.tables import read_table, write_and_reload, write_table
 
 # Submissions received from this instant on form the update batch of the upsert job.
@@ -88,21 +88,20 @@ def upsert_pay_records(
     cutoff: dt.datetime = UPSERT_CUTOFF,
     table: str | None = None,
 ) -> DataFrame:
-    """Build the payroll from rows received before ``cutoff``, then merge the later rows in place.
+    """Build the payroll from rows received before ``cutoff``, then merge the later rows.
 
-    The merged result is checkpointed before it overwrites the table it was read from.
+    ``table`` holds one folder per version.  The merge reads version 0 and writes version 1,
+    so a failed write leaves the earlier version whole.
     Merging is idempotent: an update row wins only with a greater (submitted_at, submission_id).
     """
-    checkpoint_dir(spark)
     path = table or scratch_path(spark, "payroll-upsert")
+    before, after = f"{path}/version=0", f"{path}/version=1"
     rows = parsed(spark, data_dir)
     cut = F.lit(cutoff)
-    write_table(_payroll_with_receipt(rows.where(F.col("received_at") < cut)), path)
+    write_table(_payroll_with_receipt(rows.where(F.col("received_at") < cut)), before)
     update = _payroll_with_receipt(rows.where(F.col("received_at") >= cut))
-    existing = spark.read.parquet(path)
-    merged = merge_payroll(existing, update).checkpoint(eager=True)
-    write_table(merged, path)
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    merged = merge_payroll(spark.read.parquet(before), update)
+    return write_and_reload(merged, after).select(*UPSERT_COLUMNS)
 
 
 def payroll_table(spark: SparkSession, data_dir: str) -> DataFrame:

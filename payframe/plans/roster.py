@@ -8,11 +8,11 @@ gathering a roster, or the whole table, in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payframe.functions.numeric import round_half_up, truncate_to_int
-from payframe.operators.cleaning import ENTRY_COLUMNS, distinct_entries
+from payframe.operators.cleaning import ENTRY_COLUMNS, clean_salary, distinct_entries
 from payframe.operators.deviation import deviation_from_group_mean, deviation_from_overall_mean
 from payframe.operators.lists import insert_value
 from payframe.operators.numbering import number_rows
@@ -130,8 +130,13 @@ def number_rows_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_positions_report(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Entries with salary >= threshold and their original position (numbered before filtering)."""
-    numbered = _by_list_order(entries(spark, data_dir))
+    """Entries with salary >= threshold and their original position."""
+    return positions_at_least(entries(spark, data_dir), threshold)
+
+
+def positions_at_least(clean_entries: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Entries with salary >= threshold and their place among all entries of their roster."""
+    numbered = _by_list_order(clean_entries)
     return numbered.where(F.col("salary") >= F.lit(threshold)).select(
         "roster_id",
         "position",
@@ -206,9 +211,18 @@ def sort_all_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "entry_id", "roster_id", "seq", "salary")
 
 
+#: Slices that end here or earlier need no numbering of whole rosters.
+SHORT_SLICE = 10_000
+
+
 def slice_sorted_roster(spark: SparkSession, data_dir: str, start: int = 0, stop: int = 5) -> DataFrame:
     """Places [start, stop) (0-based, half-open, clamped) of each roster's ascending order."""
-    ranked = _sorted_by_salary(entries(spark, data_dir))
+    if stop <= SHORT_SLICE:
+        # Each task drops what lies past ``stop`` before the shuffle, however large the roster.
+        order = Window.partitionBy("roster_id").orderBy(F.col("salary").asc_nulls_last(), "seq")
+        ranked = entries(spark, data_dir).withColumn("rank", F.row_number().over(order).cast("bigint"))
+    else:
+        ranked = _sorted_by_salary(entries(spark, data_dir))
     return ranked.where((F.col("rank") > F.lit(start)) & (F.col("rank") <= F.lit(stop))).select(
         "roster_id", "rank", "entry_id", "salary"
     )
@@ -240,3 +254,45 @@ def approx_salary_quantiles(
 
 def approx_median_split(spark: SparkSession, data_dir: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     return median_split(entries(spark, data_dir), accuracy)
+
+
+def late_entries_report(spark: SparkSession, data_dir: str, late_days: int = 14) -> DataFrame:
+    """Per roster and week of arrival, the entries that came ``late_days`` or more after recording.
+
+    Weeks start on Monday, UTC; only weeks with a late entry are listed.
+    """
+    late = F.col("loaded_at") - F.col("recorded_at") >= F.expr(f"interval {late_days * 24} hours")
+    week = F.date_trunc("week", "loaded_at").cast("date").alias("week_start")
+    counts = entries(spark, data_dir).groupBy("roster_id", week).agg(
+        F.count_if(late).alias("n_late"), F.count(F.lit(1)).alias("n_entries")
+    )
+    return counts.where(F.col("n_late") > 0)
+
+
+def roster_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change from one recorded salary of a position to the next.
+
+    A position's salaries are its entry's own and those of its revisions; of several
+    recorded at the same time the newest revision counts.
+    """
+    positions = entries(spark, data_dir).where(F.col("emp_id").isNotNull())
+    revisions = clean_salary(read_table(spark, data_dir, "salary_revisions").dropDuplicates(["revision_id"]))
+    own = positions.select("entry_id", "recorded_at", "salary", F.lit(None).cast("bigint").alias("revision_id"))
+    salaries = own.unionByName(revisions.select("entry_id", "recorded_at", "salary", "revision_id"))
+    # In Spark's order of structs a NULL revision_id, the entry's own, comes before any other.
+    recorded = (
+        salaries.where(F.col("salary").isNotNull())
+        .groupBy("entry_id", "recorded_at")
+        .agg(F.max(F.struct("revision_id", "salary"))["salary"].alias("salary"))
+    )
+    previous = F.lag("salary").over(Window.partitionBy("entry_id").orderBy("recorded_at"))
+    changes = recorded.withColumn("previous_salary", previous).where(F.col("previous_salary").isNotNull())
+    return changes.join(positions.select("entry_id", "emp_id", "roster_id"), on="entry_id").select(
+        "emp_id",
+        "roster_id",
+        "entry_id",
+        "recorded_at",
+        "previous_salary",
+        "salary",
+        (F.col("salary") - F.col("previous_salary")).alias("change"),
+    )

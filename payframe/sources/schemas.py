@@ -27,6 +27,16 @@ ROSTER_ENTRIES = StructType(
     ]
 )
 
+SALARY_REVISIONS = StructType(
+    [
+        StructField("revision_id", LongType()),
+        StructField("entry_id", LongType()),
+        StructField("salary", DoubleType()),
+        StructField("recorded_at", TimestampType()),
+        StructField("loaded_at", TimestampType()),
+    ]
+)
+
 PAY_SUBMISSIONS = StructType(
     [
         StructField("submission_id", LongType()),
@@ -74,6 +84,7 @@ MESSAGE_TEMPLATES = StructType(
 
 SCHEMAS = {
     "roster_entries": ROSTER_ENTRIES,
+    "salary_revisions": SALARY_REVISIONS,
     "pay_submissions": PAY_SUBMISSIONS,
     "hire_batches": HIRE_BATCHES,
     "staff_notes": STAFF_NOTES,

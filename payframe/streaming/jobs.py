@@ -5,14 +5,13 @@ checkpoint folder, and runs with ``availableNow``: it processes everything that
 arrived, in micro-batches, then stops.  Restarting with the same checkpoint resumes from
 the saved offsets, so no row is lost or doubled:
 
-* append-only outputs use Spark's file sink, which commits each micro-batch's files
-  through its metadata log exactly once;
-* tables that are updated in place (payroll, summaries, hits) are written by
-  ``foreachBatch`` as a full snapshot per batch id, which a replayed batch simply
-  overwrites.
-
-Repeated deliveries are dropped with ``dropDuplicatesWithinWatermark`` on the load time;
-the delay bounds how late a copy may arrive after its original.
+* appended tables hold one folder per micro-batch, which a replayed batch overwrites;
+* tables that are updated in place (payroll, summaries) are written by ``foreachBatch`` as
+  a snapshot per batch id, which a replayed batch overwrites as well.
+
+A repeated delivery of an entry may arrive at any time, but it carries the original's load
+time.  So new entries are held against the entries already stored for the same load dates,
+and nothing is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -21,21 +20,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from payframe.functions.numeric import EXACT_SUM_TYPE, safe_ratio, truncate_to_int
-from payframe.operators.cleaning import ENTRY_COLUMNS, clean_salary
-from payframe.operators.numbering import number_rows
+from payframe.functions.numeric import mean_of, merged_parts, sum_parts, total_of
+from payframe.operators.cleaning import ENTRY_COLUMNS, distinct_entries
 from payframe.operators.pay import PAYROLL_COLUMNS, merge_payroll, parse_submissions, payroll, quarantined
 from payframe.operators.stats import SUMMARY_COLUMNS
 from payframe.plans.notes import EDIT_COLUMNS, text_edit_columns
-from payframe.plans.roster import THRESHOLD
+from payframe.plans.roster import THRESHOLD, positions_at_least
 from payframe.session import scratch_path
+from payframe.sources.schemas import SCHEMAS
 from payframe.sources.tables import read_table_stream, write_table
 
-HIT_COLUMNS = ["roster_id", "position", "entry_id", "salary", "salary_int"]
-
-# How long after its original a repeated delivery may still arrive.
-COPY_DELAY = "4 days"
 _SNAPSHOT = "snapshot="
 
 
@@ -77,10 +73,25 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _deduplicated_entries(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    src = read_table_stream(spark, data_dir, "roster_entries", max_files)
-    deduped = src.withWatermark("loaded_at", COPY_DELAY).dropDuplicatesWithinWatermark(["entry_id"])
-    return clean_salary(deduped).select(*ENTRY_COLUMNS)
+def _stored_entries(spark: SparkSession, table: str) -> DataFrame:
+    """Clean entries that ``_store_new_entries`` appended, with their batch and load date."""
+    schema = StructType([*SCHEMAS["roster_entries"].fields]).add("batch", "long").add("load_date", "date")
+    return spark.read.schema(schema).parquet(table)
+
+
+def _store_new_entries(table: str) -> Callable[[DataFrame, int], None]:
+    """Append each micro-batch's entries that no earlier batch has stored."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = distinct_entries(batch).withColumn("load_date", F.to_date("loaded_at"))
+        if batch_id > 0:
+            dates = [row[0] for row in batch.select(F.to_date("loaded_at")).distinct().collect()]
+            stored = _stored_entries(batch.sparkSession, table)
+            stored = stored.where((F.col("batch") < batch_id) & F.col("load_date").isin(dates))
+            fresh = fresh.join(stored.select("entry_id"), on="entry_id", how="left_anti")
+        write_table(fresh, f"{table.rstrip('/')}/batch={batch_id}", partition_by=["load_date"])
+
+    return write
 
 
 def stream_roster_load(
@@ -93,9 +104,9 @@ def stream_roster_load(
     """Keep a clean entries table up to date from the stream, each entry once."""
     output = output or scratch_path(spark, "stream-entries")
     checkpoint = checkpoint or scratch_path(spark, "stream-entries-checkpoint")
-    clean = _deduplicated_entries(spark, data_dir, max_files_per_trigger)
-    _run(clean.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.parquet(output).select(*ENTRY_COLUMNS)
+    source = read_table_stream(spark, data_dir, "roster_entries", max_files_per_trigger)
+    _run(source.writeStream.foreachBatch(_store_new_entries(output)), checkpoint)
+    return _stored_entries(spark, output).select(*ENTRY_COLUMNS)
 
 
 def stream_note_edits(
@@ -114,26 +125,6 @@ def stream_note_edits(
     return spark.read.parquet(output).select(*EDIT_COLUMNS)
 
 
-def _summary_snapshot(table: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        total = F.coalesce(F.col("_total_dec").cast("double"), F.col("_total_dbl"), F.lit(0.0))
-        snapshot = batch.select(
-            "roster_id",
-            "n_entries",
-            "n_salaries",
-            F.when(F.col("_n_unfit") == 0, total).otherwise(F.coalesce(F.col("_total_dbl"), F.lit(0.0))).alias("total"),
-            safe_ratio(
-                F.when(F.col("_n_unfit") == 0, total).otherwise(F.col("_total_dbl")),
-                F.col("n_salaries").cast("double"),
-            ).alias("mean"),
-            "min_salary",
-            "max_salary",
-        )
-        write_table(snapshot, _snapshot_path(table, batch_id))
-
-    return write
-
-
 def stream_roster_summary(
     spark: SparkSession,
     data_dir: str,
@@ -141,22 +132,44 @@ def stream_roster_summary(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per-roster counts, exact total, mean, min and max, rewritten after each micro-batch."""
+    """Per-roster counts, exact total, mean, min and max, brought up to date by each micro-batch.
+
+    A snapshot holds one row of partial results per roster; a batch adds those of its new
+    entries, so its cost does not grow with the entries already stored.
+    """
     output = output or scratch_path(spark, "stream-summary")
     checkpoint = checkpoint or scratch_path(spark, "stream-summary-checkpoint")
-    s = F.col("salary")
-    as_dec = s.try_cast(EXACT_SUM_TYPE)
-    running = _deduplicated_entries(spark, data_dir, max_files_per_trigger).groupBy("roster_id").agg(
-        F.count(F.lit(1)).alias("n_entries"),
-        F.count(s).alias("n_salaries"),
-        F.try_sum(as_dec).alias("_total_dec"),
-        F.sum(s).alias("_total_dbl"),
-        F.count_if(s.isNotNull() & as_dec.isNull()).alias("_n_unfit"),
-        F.min(s).alias("min_salary"),
-        F.max(s).alias("max_salary"),
-    )
-    _run(running.writeStream.outputMode("complete").foreachBatch(_summary_snapshot(output)), checkpoint)
-    return read_snapshot(spark, output).select("roster_id", *SUMMARY_COLUMNS)
+    entries_table, summary_table = f"{output.rstrip('/')}/entries", f"{output.rstrip('/')}/summary"
+    store = _store_new_entries(entries_table)
+    parts = {name: F.col(name) for name in sum_parts("salary")}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        fresh = _stored_entries(spark, entries_table).where(F.col("batch") == batch_id)
+        running = fresh.groupBy("roster_id").agg(
+            F.count(F.lit(1)).alias("n_entries"),
+            F.count("salary").alias("n_salaries"),
+            *[part.alias(name) for name, part in sum_parts("salary").items()],
+            F.min("salary").alias("min_salary"),
+            F.max("salary").alias("max_salary"),
+        )
+        earlier = _latest_snapshot(spark, summary_table, before=batch_id)
+        if earlier is not None:
+            both = spark.read.parquet(earlier).unionByName(running)
+            running = both.groupBy("roster_id").agg(
+                F.sum("n_entries").alias("n_entries"),
+                F.sum("n_salaries").alias("n_salaries"),
+                *[part.alias(name) for name, part in merged_parts(parts).items()],
+                F.min("min_salary").alias("min_salary"),
+                F.max("max_salary").alias("max_salary"),
+            )
+        write_table(running, _snapshot_path(summary_table, batch_id))
+
+    source = read_table_stream(spark, data_dir, "roster_entries", max_files_per_trigger)
+    _run(source.writeStream.foreachBatch(write), checkpoint)
+    running = read_snapshot(spark, summary_table)
+    running = running.withColumn("total", total_of(parts)).withColumn("mean", mean_of(parts, F.col("n_salaries")))
+    return running.select("roster_id", *SUMMARY_COLUMNS)
 
 
 def stream_threshold_hits(
@@ -167,41 +180,13 @@ def stream_threshold_hits(
     threshold: float = THRESHOLD,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Entries at or over the threshold with their list positions, kept current per batch.
+    """Entries at or over the threshold with their list positions among the entries so far.
 
-    A roster's positions shift when an entry with a smaller seq arrives later, so each
-    micro-batch appends its new entries to an internal entries table and renumbers only
-    the rosters it touched.  The new hits snapshot is the previous one without those
-    rosters plus their fresh hits, so untouched rosters are never renumbered.
+    A position moves whenever an entry with a smaller seq arrives.  So the stream appends
+    each entry once, and positions are numbered when the hits are read.
     """
-    output = output or scratch_path(spark, "stream-hits")
-    checkpoint = checkpoint or scratch_path(spark, "stream-hits-checkpoint")
-    entries_table = f"{output.rstrip('/')}/_entries"
-    hits_table = f"{output.rstrip('/')}/hits"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{entries_table}/batch={batch_id}"
-        write_table(batch.select(*ENTRY_COLUMNS), batch_path)
-        # Entries of earlier batches plus this one, deduplicated again so a replayed
-        # batch or a late copy adds nothing.
-        all_entries = spark.read.parquet(entries_table).where(F.col("batch") <= batch_id)
-        all_entries = all_entries.dropDuplicates(["entry_id"]).select(*ENTRY_COLUMNS)
-        touched = spark.read.parquet(batch_path).select("roster_id").distinct()
-        affected = all_entries.join(touched, on="roster_id", how="left_semi")
-        numbered = number_rows(affected, order_by=["seq"], partition_by=["roster_id"], name="position")
-        hits = numbered.where(F.col("salary") >= F.lit(threshold)).select(
-            "roster_id", "position", "entry_id", "salary",
-            truncate_to_int(F.col("salary")).alias("salary_int"),
-        )
-        previous = _latest_snapshot(spark, hits_table, before=batch_id)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(touched, on="roster_id", how="left_anti")
-            hits = kept.select(*HIT_COLUMNS).unionByName(hits)
-        write_table(hits, _snapshot_path(hits_table, batch_id))
-
-    clean = _deduplicated_entries(spark, data_dir, max_files_per_trigger)
-    _run(clean.writeStream.foreachBatch(write), checkpoint)
-    return read_snapshot(spark, hits_table).select(*HIT_COLUMNS)
+    stored = stream_roster_load(spark, data_dir, output, checkpoint, max_files_per_trigger)
+    return positions_at_least(stored, threshold)
 
 
 def stream_pay_ingest(
