@@ -63,26 +63,34 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def fit_ordinal(
-    features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, steps: int = 150, sparsity: float = 2e-5
-) -> OrdinalModel:
-    """Fit by adaptive gradient steps; ``sparsity`` pulls weights without evidence to zero."""
-    levels = max(1, int(grades.max(initial=0)))
-    width, owner = FEATURES + 3 * (_SHARES + 1), np.repeat(np.arange(len(grades)), np.diff(bounds))
+def fit_ordinal(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+    """Fit by adaptive gradient steps, first to find the features that matter, then their weights.
+
+    The first part pulls weights without evidence to zero; the second keeps the rest.
+    Features of fewer than one text in 500 carry no weight, as they say little of new texts.
+    """
+    levels, width = max(1, int(grades.max(initial=0))), FEATURES + 3 * (_SHARES + 1)
     reached = grades[:, None] > np.arange(levels)[None, :]
     share = np.clip(reached.mean(axis=0), 0.01, 0.99) if len(grades) else np.full(levels, 0.5)
     model = OrdinalModel(np.zeros(width), np.log(1 - share) - np.log(share))
-    seen, seen_levels, rate = np.full(width, 1e-8), np.full(levels, 1e-8), 0.1
-    for _ in range(steps if len(grades) else 0):
-        miss = (model.above(features, bounds) - reached) / len(grades)
-        slope = np.bincount(features, weights=miss.sum(axis=1)[owner], minlength=width)
-        seen += slope**2
-        step = rate / np.sqrt(seen)
-        moved = model.weights - step * slope
-        model.weights = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
-        slope = -miss.sum(axis=0)
-        seen_levels += slope**2
-        model.thresholds = np.sort(model.thresholds - rate * slope / np.sqrt(seen_levels))
+    useful = np.bincount(features, minlength=width) * 500 >= max(1, len(grades))
+    for steps, sparsity in ((80, 1e-3), (400, 2e-5)) if len(grades) else ():
+        kept = useful[features]
+        owner = np.repeat(np.arange(len(grades)), np.diff(bounds))[kept]
+        features, bounds = features[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
+        seen, seen_levels = np.full(width, 1e-3), np.full(levels, 1e-3)
+        for done in range(steps):
+            rate = 0.6 * (1 - done / steps)
+            miss = (model.above(features, bounds) - reached) / len(grades)
+            slope = np.bincount(features, weights=miss.sum(axis=1)[owner], minlength=width)
+            seen += slope**2
+            step = rate / np.sqrt(seen)
+            moved = model.weights - step * slope
+            model.weights = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
+            slope = -miss.sum(axis=0)
+            seen_levels += slope**2
+            model.thresholds = np.sort(model.thresholds - rate * slope / np.sqrt(seen_levels))
+        useful = model.weights != 0
     return model
 
 
@@ -113,7 +121,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS
 
 
 def grade_documents(
-    docs: DataFrame, model: OrdinalModel, least: float = 0.5, carry: Sequence[str] = ()
+    docs: DataFrame, model: OrdinalModel, least: float = 0.7, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Grade every row of ``docs`` (``doc_id``, ``text``): doc_id, expected_grade, p_top, kept.
 
