@@ -4,7 +4,7 @@ WITH entries AS (
   FROM roster_entries
 ),
 means AS (
-  SELECT roster_id, CAST(sum(CAST(salary AS DECIMAL(38,10))) AS DOUBLE) / nullif(count(salary), 0) AS roster_mean
+  SELECT roster_id, CAST(CAST(CAST(replace(CAST(sum(CAST(salary AS DECIMAL(38,10))) AS VARCHAR), '.', '') AS HUGEINT) * 10000000000 // nullif(count(salary), 0) AS VARCHAR) || 'e-20' AS DOUBLE) AS roster_mean
   FROM entries GROUP BY roster_id
 ),
 report AS (

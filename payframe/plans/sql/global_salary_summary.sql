@@ -6,7 +6,7 @@ WITH entries AS (
 SELECT count(*) AS n_entries,
          count(salary) AS n_salaries,
          coalesce(CAST(sum(CAST(salary AS DECIMAL(38,10))) AS DOUBLE), 0.0) AS total,
-         CAST(sum(CAST(salary AS DECIMAL(38,10))) AS DOUBLE) / nullif(count(salary), 0) AS mean,
+         CAST(CAST(CAST(replace(CAST(sum(CAST(salary AS DECIMAL(38,10))) AS VARCHAR), '.', '') AS HUGEINT) * 10000000000 // nullif(count(salary), 0) AS VARCHAR) || 'e-20' AS DOUBLE) AS mean,
          min(salary) AS min_salary,
          max(salary) AS max_salary
 FROM entries
