@@ -36,9 +36,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last, second = words.raw[words.stops - 1], words.raw[np.minimum(words.starts + 1, words.stops - 1)]
     letter = np.zeros(256, dtype=bool)
     letter[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256), *map(ord, ".,;:?)\"'")]] = True
-    traits = np.column_stack(
-        [np.concatenate([[False], whole[1:] == whole[:-1]]), (second >= 65) & (second <= 90), ~letter[last]]
-    )
+    repeated = np.zeros(len(whole), dtype=bool)
+    repeated[1:] = whole[1:] == whole[:-1]
+    traits = np.column_stack([repeated, (second >= 65) & (second <= 90), ~letter[last]])
     sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(traits, axis=0)])
     features, bounds = [], np.zeros(len(texts) + 1, dtype=np.int64)
     hashed = [(mix64(h + np.uint64(i)) % np.uint64(FEATURES)).astype(np.int32) for i, h in enumerate((whole, short))]
