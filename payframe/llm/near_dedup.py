@@ -4,8 +4,8 @@ Equal texts are one node.  A node's signature is cut into bands, and nodes that
 whole band meet in a bucket.  A bucket never yields all its pairs: it names one hub, and
 only members outside the hub's component are compared with it, on their full shingle
 sets.  Confirmed links join components.  Later rounds use buckets that agree in two bands,
-with other hubs, and look only at buckets that still hold several components; the search
-ends when a round finds no new link.
+with other hubs, and look only at nodes whose bands still meet another component; the
+search ends when a round finds no new link.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from payframe.sources.tables import table_path
 
 #: 32 bands of 4 slots: two sets at similarity 0.75 miss each other once in 200,000 times.
 BANDS, BAND_SLOTS = 32, 4
-#: Second bands tried per round.
+#: Second bands tried in the second round; each later round tries twice as many.
 SHIFTS = 4
+#: Links that one task joins at once, 16 bytes each.
+TASK_LINKS = 1_000_000
 
 
 def _sketches(rows: DataFrame, words: int) -> DataFrame:
@@ -74,16 +76,23 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def _bucket_keys(shifts: Sequence[int]) -> Column:
-    """Keys of the buckets of a node: its bands, or pairs of bands that lie ``shifts`` apart."""
+def _members(nodes: DataFrame, shifts: Sequence[int] = ()) -> DataFrame:
+    """``nodes`` by the keys of their buckets: their bands, or pairs of bands ``shifts`` apart."""
     if not shifts:
-        return F.col("bands")
-    pairs = [
-        F.xxhash64(F.lit(shift), F.col("bands")[i], F.col("bands")[(i + shift) % BANDS])
-        for shift in shifts
-        for i in range(BANDS)
-    ]
-    return F.array(*pairs)
+        return nodes.select("node", "label", "n_shingles", F.explode("bands").alias("key"))
+    banded = nodes.select("node", "label", "n_shingles", "bands", F.posexplode("bands").alias("place", "band"))
+    shifted = banded.withColumn("shift", F.explode(F.array(*map(F.lit, shifts))))
+    other = F.get("bands", (F.col("place") + F.col("shift")) % BANDS)
+    return shifted.select("node", "label", "n_shingles", F.xxhash64("shift", "band", other).alias("key"))
+
+
+def _open_nodes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that share a band with a node of another component."""
+    members = _members(nodes)
+    shared = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    shared = scratch.save(shared.where("low < high").select("key"))
+    met = members.join(shared, "key", "left_semi").select("node").distinct()
+    return scratch.save(nodes.join(met, "node", "left_semi"))
 
 
 def _candidates(nodes: DataFrame, shifts: Sequence[int], scratch: Scratch) -> DataFrame:
@@ -91,7 +100,7 @@ def _candidates(nodes: DataFrame, shifts: Sequence[int], scratch: Scratch) -> Da
 
     Within a round, buckets with the same members choose the same hub.
     """
-    members = nodes.select("node", "label", "n_shingles", F.explode(_bucket_keys(shifts)).alias("key"))
+    members = _members(nodes, shifts)
     hub = F.min_by(F.struct("node", "label", "n_shingles"), F.xxhash64("node", F.lit(max(shifts, default=0))))
     hubs = (
         members.groupBy("key")
@@ -114,30 +123,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame
     return both.where(shared * 100 >= union * 75).select("a", "b")
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the links (a, b) of one task: each node but the roots, and its root."""
+    links = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+    nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    a, b = ends[: len(links)], ends[len(links) :]
+    root = np.arange(len(nodes))
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    led = np.flatnonzero(root != np.arange(len(nodes)))
+    for i in range(0, len(led), 100_000):
+        some = led[i : i + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(nodes[root[some]])], ["a", "b"])
+
+
+def connected_components(links: DataFrame, scratch: Scratch, task_links: int = TASK_LINKS) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node but the roots.
 
-    Each pass points the larger neighbours of every node, then the smaller ones, to the
-    smallest of them, until every node points straight to its root.
+    Each task joins about ``task_links`` links (``a``, ``b``) by union-find.  While nodes
+    still have links from several tasks, each pass points the larger neighbours of every
+    node, then the smaller ones, to the smallest of them, and the tasks join what results.
     """
-
-    def ordered(a: str, b: str) -> list[Column]:
-        return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
-
-    links = scratch.save(links.select(*ordered("a", "b")).where("a != b").distinct())
-    state = None
+    links = scratch.save(links.select("a", "b"))
+    ends = F.explode(F.array(*[F.struct(F.col(c).alias("node"), F.lit(up).alias("up")) for c, up in (("a", 1), ("b", 0))]))
     while True:
+        tasks = 1 + links.count() // task_links
+        links = scratch.save(links.coalesce(tasks).mapInArrow(_joined, "a bigint, b bigint"))
+        seen = links.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count("*").alias("n"))
+        if tasks == 1 or not seen.where("up > 0 and n > 1").agg(F.count("*")).first()[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = links.union(links.select("b", "a"))
         least = scratch.save(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = scratch.save(large.distinct())
         least = scratch.save(large.groupBy("a").agg(F.min("b").alias("least")))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = small.union(least).select(*ordered("a", "b")).where("a != b").distinct()
-        links = scratch.save(links)
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        links = scratch.save(small.union(least).where("a != b").distinct())
 
 
 def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -164,18 +191,14 @@ def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     )
 
     # Only nodes that share a bucket can ever be linked; only they need their full sets.
-    members = nodes.select("node", F.explode("bands").alias("key"))
-    crowded = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    crowded = scratch.save(crowded.where("low < high").select("key"))
-    met = scratch.save(members.join(crowded, "key", "left_semi").select("node").distinct())
-    labelled = scratch.save(nodes.join(met, "node", "left_semi").withColumn("label", F.col("node")))
+    labelled = opened = _open_nodes(nodes.withColumn("label", F.col("node")), scratch)
     contents = texts.groupBy("digest").agg(F.any_value("text").alias("text"))
     sets = scratch.save(_shingle_sets(contents.join(labelled.select("digest", "node"), "digest"), words))
 
     shifts: list[int] = []
     tested: list[DataFrame] = []
-    while len(shifts) == 0 or shifts[0] < BANDS:
-        pairs = _candidates(labelled, shifts, scratch)
+    while True:
+        pairs = _candidates(opened, shifts, scratch)
         if tested:
             pairs = pairs.join(functools.reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
         tested.append(scratch.save(pairs))
@@ -187,9 +210,11 @@ def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
             roots = connected_components(ends.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), scratch)
             joined = labelled.join(roots.toDF("label", "root"), "label", "left")
             labelled = scratch.save(joined.withColumn("label", F.coalesce("root", "label")).drop("root"))
-        elif shifts:
+        if shifts and (not found or shifts[-1] == BANDS - 1):
             break
-        shifts = list(range(shifts[-1] + 1 if shifts else 1, (shifts[-1] if shifts else 0) + 1 + SHIFTS))
+        opened = _open_nodes(labelled, scratch)
+        last = shifts[-1] if shifts else 0
+        shifts = list(range(last + 1, min(BANDS, last + 1 + max(SHIFTS, 2 * len(shifts)))))
 
     placed = nodes.join(labelled.select("node", "label"), "node", "left").select(
         "digest", "first_id", F.coalesce("label", "node").alias("label")
