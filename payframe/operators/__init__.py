@@ -3,7 +3,6 @@
 from payframe.operators.cleaning import (
     clean_salary,
     distinct_entries,
-    distinct_submissions,
 )
 from payframe.operators.deviation import (
     deviation_from_group_mean,
@@ -52,7 +51,6 @@ __all__ = [
     "deviation_pct",
     "direction",
     "distinct_entries",
-    "distinct_submissions",
     "extremes",
     "global_mean",
     "group_mean",

@@ -2,8 +2,8 @@
 
 Raw tables carry exact repeated deliveries of a row, and repeated rows always share their
 identifier, so deduplicating on the identifier alone is enough.  ``dropDuplicates`` on one
-key plans a hash aggregate with a map-side partial step: each key is shuffled once, and
-only the columns the caller keeps travel through the shuffle.
+key has a map-side partial step: each key is shuffled once per task, and only the columns
+the caller keeps travel through the shuffle.
 """
 
 from __future__ import annotations
@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 from payframe.functions.numeric import finite_or_null
 
 ENTRY_COLUMNS = ["entry_id", "roster_id", "seq", "emp_id", "salary", "recorded_at", "loaded_at"]
-SUBMISSION_COLUMNS = [
-    "submission_id",
-    "emp_id",
-    "annual_salary",
-    "bonus_pct",
-    "meal_allowance",
-    "submitted_at",
-    "received_at",
-    "channel",
-]
 
 
 def clean_salary(df: DataFrame, column: str = "salary") -> DataFrame:
@@ -34,8 +24,3 @@ def clean_salary(df: DataFrame, column: str = "salary") -> DataFrame:
 def distinct_entries(raw_entries: DataFrame) -> DataFrame:
     """One row per entry_id with non-finite salaries turned into NULL."""
     return clean_salary(raw_entries.dropDuplicates(["entry_id"])).select(*ENTRY_COLUMNS)
-
-
-def distinct_submissions(raw_submissions: DataFrame) -> DataFrame:
-    """One row per submission_id (repeated rows are exact copies)."""
-    return raw_submissions.dropDuplicates(["submission_id"]).select(*SUBMISSION_COLUMNS)

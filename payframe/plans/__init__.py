@@ -7,6 +7,7 @@ from payframe.plans.hires import (
     prepend_hires,
     roster_maintenance,
 )
+from payframe.plans.history import monthly_payroll, payroll_reconciliation, rosters_as_of
 from payframe.plans.notes import text_edits_report
 from payframe.plans.pay import (
     net_monthly_pay,
@@ -69,18 +70,21 @@ __all__ = [
     "invalid_hire_batches",
     "late_entries_report",
     "load_roster_entries",
+    "monthly_payroll",
     "net_monthly_pay",
     "net_pay_lines",
     "net_pay_payroll",
     "number_roster_rows",
     "number_rows_global",
     "parse_pay_submissions",
+    "payroll_reconciliation",
     "positions_at_least_global",
     "prepend_hires",
     "quarantine_pay_submissions",
     "roster_maintenance",
     "roster_salary_changes",
     "roster_salary_summary",
+    "rosters_as_of",
     "slice_sorted_roster",
     "sort_all_ascending",
     "sort_roster_ascending",

@@ -1,7 +1,8 @@
 """Payroll jobs over raw ``pay_submissions``.
 
-Submissions are deduplicated on ``submission_id`` (repeats are exact copies), parsed
-strictly, and split into valid rows and a quarantine that names the failing fields.
+Submissions are parsed strictly and split into valid rows and a quarantine that names the
+failing fields.  Repeats are exact copies: listings drop them on ``submission_id`` after
+filtering, and jobs that keep each employee's latest submission need not drop them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payframe.operators.cleaning import distinct_submissions
 from payframe.operators.pay import (
     PARSED_COLUMNS,
     PAYROLL_COLUMNS,
@@ -39,25 +39,33 @@ UPSERT_COLUMNS = [
 
 
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct submissions with typed amounts, ``is_valid`` and the raw strings."""
-    return parse_submissions(distinct_submissions(read_table(spark, data_dir, "pay_submissions")))
+    """Submissions as delivered, with typed amounts, ``is_valid`` and the raw strings."""
+    return parse_submissions(read_table(spark, data_dir, "pay_submissions"))
+
+
+def valid_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid submissions as delivered; a repeated one changes no latest-wins result."""
+    return parsed(spark, data_dir).where(F.col("is_valid"))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["submission_id"])
 
 
 def parse_pay_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed(spark, data_dir).select(*PARSED_COLUMNS)
+    return _once(parsed(spark, data_dir).select(*PARSED_COLUMNS))
 
 
 def quarantine_pay_submissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Invalid submissions, written to their own table, with the names of failing fields."""
     return write_and_reload(
-        quarantined(parsed(spark, data_dir)), output or scratch_path(spark, "quarantine")
+        _once(quarantined(parsed(spark, data_dir))), output or scratch_path(spark, "quarantine")
     )
 
 
 def net_monthly_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net monthly pay of every valid distinct submission."""
-    valid = parsed(spark, data_dir).where(F.col("is_valid"))
-    return with_net_pay(valid).select(
+    return with_net_pay(_once(valid_submissions(spark, data_dir))).select(
         "submission_id", "emp_id", "annual_salary", "bonus_pct", "meal_allowance", "net_monthly_pay"
     )
 
@@ -73,7 +81,7 @@ def net_pay_payroll(
     Invalid submissions go to the quarantine table; both writes replace their folders.
     """
     rows = parsed(spark, data_dir)
-    write_table(quarantined(rows), quarantine_output or scratch_path(spark, "quarantine"))
+    write_table(_once(quarantined(rows)), quarantine_output or scratch_path(spark, "quarantine"))
     table = payroll(rows.where(F.col("is_valid")))
     return write_and_reload(table, output or scratch_path(spark, "payroll"))
 
@@ -106,4 +114,4 @@ def upsert_pay_records(
 
 def payroll_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll as a frame, without writing it (used by report lines)."""
-    return payroll(parsed(spark, data_dir).where(F.col("is_valid"))).select(*PAYROLL_COLUMNS)
+    return payroll(valid_submissions(spark, data_dir)).select(*PAYROLL_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payframe.functions.numeric import truncate_to_int
 from payframe.functions.templates import active_templates, fill_template, template_for
-from payframe.operators.cleaning import distinct_entries
+from payframe.operators.cleaning import clean_salary
 from payframe.operators.stats import extremes
 from payframe.plans.pay import payroll_table
 from payframe.plans.roster import (
@@ -70,7 +70,7 @@ def indexation_lines(
 
 def extremes_lines(spark: SparkSession, data_dir: str, lang: str = DEFAULT_LANG) -> DataFrame:
     """Highest and lowest salary per roster, as numbers and as sentences."""
-    ext = extremes(distinct_entries(read_table(spark, data_dir, "roster_entries")))
+    ext = extremes(clean_salary(read_table(spark, data_dir, "roster_entries")))
     ext = _attach(_attach(ext, spark, data_dir, lang, "highest"), spark, data_dir, lang, "lowest")
     return ext.select(
         "roster_id",

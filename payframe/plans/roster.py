@@ -38,6 +38,9 @@ RAISE_FACTOR = 1.07
 INSERT_VALUE = 130.0
 RAISE_YEARS = 5
 
+# The first Monday after 1970-01-01, in days.
+FIRST_MONDAY = 4
+
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct roster entries with non-finite salaries as NULL."""
@@ -262,7 +265,8 @@ def late_entries_report(spark: SparkSession, data_dir: str, late_days: int = 14)
     Weeks start on Monday, UTC; only weeks with a late entry are listed.
     """
     late = F.col("loaded_at") - F.col("recorded_at") >= F.expr(f"interval {late_days * 24} hours")
-    week = F.date_trunc("week", "loaded_at").cast("date").alias("week_start")
+    day = F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")
+    week = F.date_from_unix_date(day - F.pmod(day - F.lit(FIRST_MONDAY), F.lit(7))).alias("week_start")
     counts = entries(spark, data_dir).groupBy("roster_id", week).agg(
         F.count_if(late).alias("n_late"), F.count(F.lit(1)).alias("n_entries")
     )

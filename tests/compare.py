@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -9,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["roster_entries", "pay_submissions", "hire_batches", "staff_notes", "message_templates"]
+TABLES = ["roster_entries", "salary_revisions", "pay_submissions", "hire_batches", "staff_notes", "message_templates"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
@@ -27,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

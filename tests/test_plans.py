@@ -16,6 +16,7 @@ JOBS = [
     "count_at_least_by_roster", "insert_value_sorted", "threshold_lines", "indexation_lines",
     "extremes_lines", "net_pay_lines", "roster_salary_summary", "global_salary_summary",
     "net_monthly_pay", "parse_pay_submissions", "approx_salary_quantiles", "approx_median_split",
+    "late_entries_report", "roster_salary_changes", "rosters_as_of", "payroll_reconciliation", "monthly_payroll",
 ]
 
 
