@@ -20,6 +20,8 @@ from payframe.llm.tokens import WordTable, map_text_slices, packed_column, vocab
 from payframe.session import scratch_path
 from payframe.sources.tables import table_path
 
+#: Bytes of text per page; a file has one row for each.
+PAGE_BYTES = 8 << 20
 PAGE = (
     "place bigint, n_ids bigint, doc_ids array<bigint>, counts array<bigint>, words binary, "
     "block_words array<bigint>, escaped binary"
@@ -55,7 +57,7 @@ def write_token_file(docs: DataFrame, path: str, vocabulary_path: str, end_id: i
         }
         yield pa.RecordBatch.from_pylist([page])
 
-    pages = map_text_slices(ordered, vocabulary_path, vocabulary_table, make, PAGE)
+    pages = map_text_slices(ordered, vocabulary_path, vocabulary_table, make, PAGE, PAGE_BYTES)
     pages.write.parquet(path)
 
 

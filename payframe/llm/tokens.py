@@ -23,6 +23,8 @@ from payframe.llm.shingles import text_slices
 
 #: Distinct words that a worker remembers, about 200 bytes each; then it starts afresh.
 KNOWN_WORDS = 1_200_000
+#: Bytes of text encoded at once; the larger, the more memory a worker keeps afterwards.
+SLICE_BYTES = 2 << 20
 
 
 class WordTable:
@@ -152,8 +154,9 @@ def map_text_slices(
     table: Callable[[bytes], object],
     make: Callable[[pa.RecordBatch, object], Iterator[pa.RecordBatch]],
     schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Run ``make(rows, table(file's bytes))`` over slices of ``docs``, about 8 MB of ``text`` each.
+    """Run ``make(rows, table(file's bytes))`` over slices of ``docs``, about ``slice_bytes`` of ``text`` each.
 
     The vocabulary file is read here and sent to the executors; its size is fixed.
     """
@@ -164,7 +167,7 @@ def map_text_slices(
         ready = table(content.value)
         for batch in batches:
             start = 0
-            for texts in text_slices(batch.column("text"), limit=8 << 20):
+            for texts in text_slices(batch.column("text"), slice_bytes):
                 yield from make(batch.slice(start, len(texts)), ready)
                 start += len(texts)
 
