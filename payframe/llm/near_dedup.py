@@ -1,20 +1,20 @@
 """Near-duplicate documents by SuperMinHash signatures, banding and verified links.
 
 Equal texts are one node.  A node's signature is cut into bands, and nodes that agree in a
-whole band meet in a bucket.  A bucket never yields all its pairs: it names one hub, and
-only members outside the hub's component are compared with it, on their full shingle
-sets.  Confirmed links join components.  Later rounds use buckets that agree in two bands,
-with other hubs, and look only at nodes whose bands still meet another component; the
-search ends when a round finds no new link.
+whole band meet in a bucket.  Large groups are joined cheaply first: a bucket names one
+hub, and only members outside the hub's component are compared with it, on their full
+shingle sets.  Confirmed links join components.  Then every bucket that still spans several
+components is searched to the end: each member is compared with all others until it has
+joined them, so that no link between members of a bucket is missed.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +25,8 @@ from payframe.sources.tables import table_path
 
 #: 32 bands of 4 slots: two sets at similarity 0.75 miss each other once in 200,000 times.
 BANDS, BAND_SLOTS = 32, 4
-#: Second bands tried in the second round; each later round tries twice as many.
-SHIFTS = 4
+#: Shingles that a block of a bucket's members holds, where a member counts as MEMBER_COST more.
+BLOCK_SHINGLES, MEMBER_COST = 1_000_000, 1000
 #: Links that one task joins at once, 16 bytes each.
 TASK_LINKS = 1_000_000
 
@@ -76,14 +76,9 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node bigint, shingles array<bigint>")
 
 
-def _members(nodes: DataFrame, shifts: Sequence[int] = ()) -> DataFrame:
-    """``nodes`` by the keys of their buckets: their bands, or pairs of bands ``shifts`` apart."""
-    if not shifts:
-        return nodes.select("node", "label", "n_shingles", F.explode("bands").alias("key"))
-    banded = nodes.select("node", "label", "n_shingles", "bands", F.posexplode("bands").alias("place", "band"))
-    shifted = banded.withColumn("shift", F.explode(F.array(*map(F.lit, shifts))))
-    other = F.get("bands", (F.col("place") + F.col("shift")) % BANDS)
-    return shifted.select("node", "label", "n_shingles", F.xxhash64("shift", "band", other).alias("key"))
+def _members(nodes: DataFrame) -> DataFrame:
+    """``nodes`` by the keys of their buckets."""
+    return nodes.select("node", "label", "n_shingles", F.explode("bands").alias("key"))
 
 
 def _open_nodes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -95,13 +90,10 @@ def _open_nodes(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(nodes.join(met, "node", "left_semi"))
 
 
-def _candidates(nodes: DataFrame, shifts: Sequence[int], scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of a bucket's hub and its members outside the hub's component.
-
-    Within a round, buckets with the same members choose the same hub.
-    """
-    members = _members(nodes, shifts)
-    hub = F.min_by(F.struct("node", "label", "n_shingles"), F.xxhash64("node", F.lit(max(shifts, default=0))))
+def _candidates(nodes: DataFrame, order: Column, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of a bucket's hub, its first member by ``order``, and members outside the hub's component."""
+    members = _members(nodes)
+    hub = F.min_by(F.struct("node", "label", "n_shingles"), order)
     hubs = (
         members.groupBy("key")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"), hub.alias("hub"))
@@ -123,6 +115,64 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame
     return both.where(shared * 100 >= union * 75).select("a", "b")
 
 
+def _linkable(nodes: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that can have a link to another component, with the shingles they share with others.
+
+    A link takes three quarters of a node's shingles, all of which the other component holds too.
+    """
+    held = nodes.select("node", "label").join(sets, "node").select("node", "label", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    shared = scratch.save(shared.where("low < high").select("shingle"))
+    kept = held.join(shared, "shingle", "left_semi").groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
+    return scratch.save(nodes.join(kept, "node").where(F.size("shingles") * 100 >= F.col("n_shingles") * 75))
+
+
+def _cell_links(cell: pa.Table) -> pa.Table:
+    """Links (a, b) between the components that a cell's nodes belong to.
+
+    Each node, smallest set first, is compared with all others until one component is left.
+    """
+    sizes, label = cell["n_shingles"].to_numpy(), cell["label"].to_numpy().copy()
+    bounds = np.cumsum([0, *pc.list_value_length(cell["shingles"]).to_pylist()])
+    distinct, shingles = np.unique(pc.list_flatten(cell["shingles"]).to_numpy(), return_inverse=True)
+    held = np.zeros(len(distinct), dtype=np.int32)
+    links = []
+    for i in np.argsort(sizes, kind="stable"):
+        if (label == label[i]).all():
+            break
+        own = shingles[bounds[i] : bounds[i + 1]]
+        held[own] = 1
+        shared = np.add.reduceat(held[shingles], bounds[:-1])
+        held[own] = 0
+        near = (shared * 100 >= (sizes + sizes[i] - shared) * 75) & (label != label[i])
+        met = np.unique(label[near])
+        links += [(label[i], other) for other in met]
+        label[np.isin(label, met)] = label[i]
+    a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _remaining_links(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links (a, b) between components, from all pairs of ``nodes`` that share a bucket.
+
+    The members of a large bucket are dealt to blocks, and every two blocks meet in a cell,
+    so that no task holds the whole bucket.
+    """
+    members = _members(nodes)
+    blocks = F.ceil(F.sum(F.col("n_shingles") + MEMBER_COST) / BLOCK_SHINGLES)
+    buckets = members.groupBy("key").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.least(blocks, F.count("*")).alias("blocks")
+    )
+    buckets = scratch.save(buckets.where("low < high").select("key", "blocks"))
+    dealt = members.join(buckets, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    cells = dealt.where("blocks = 1 or block != other").select(
+        "node", "key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    )
+    filled = cells.join(nodes.select("node", "label", "n_shingles", "shingles"), "node")
+    return filled.groupBy("key", "first", "second").applyInArrow(_cell_links, "a bigint, b bigint")
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over the links (a, b) of one task: each node but the roots, and its root."""
     links = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
@@ -167,6 +217,16 @@ def connected_components(links: DataFrame, scratch: Scratch, task_links: int = T
         links = scratch.save(small.union(least).where("a != b").distinct())
 
 
+def _relabelled(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``nodes`` after the components with the labels (a, b) of each link have joined."""
+    links = scratch.save(links)
+    if links.isEmpty():
+        return nodes
+    roots = connected_components(links, scratch)
+    joined = nodes.join(roots.toDF("label", "root"), "label", "left")
+    return scratch.save(joined.withColumn("label", F.coalesce("root", "label")).drop("root"))
+
+
 def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links of similarity 0.75 or more on word shingles.
 
@@ -195,26 +255,15 @@ def mark_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     contents = texts.groupBy("digest").agg(F.any_value("text").alias("text"))
     sets = scratch.save(_shingle_sets(contents.join(labelled.select("digest", "node"), "digest"), words))
 
-    shifts: list[int] = []
-    tested: list[DataFrame] = []
-    while True:
-        pairs = _candidates(opened, shifts, scratch)
-        if tested:
-            pairs = pairs.join(functools.reduce(DataFrame.union, tested), ["a", "b"], "left_anti")
-        tested.append(scratch.save(pairs))
-        links = scratch.save(_confirmed(tested[-1], sets, scratch))
-        found = not links.isEmpty()
-        if found:
-            label = labelled.select("node", "label")
-            ends = links.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
-            roots = connected_components(ends.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), scratch)
-            joined = labelled.join(roots.toDF("label", "root"), "label", "left")
-            labelled = scratch.save(joined.withColumn("label", F.coalesce("root", "label")).drop("root"))
-        if shifts and (not found or shifts[-1] == BANDS - 1):
-            break
+    # A typical member links most of a group of copies; the smallest set is in reach of
+    # members that hold the same long passage but are too far from each other.
+    for order in (F.xxhash64("node"), F.struct("n_shingles", F.xxhash64("node"))):
+        pairs = scratch.save(_candidates(opened, order, scratch))
+        label = labelled.select("node", "label")
+        ends = _confirmed(pairs, sets, scratch).join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
+        labelled = _relabelled(labelled, ends.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), scratch)
         opened = _open_nodes(labelled, scratch)
-        last = shifts[-1] if shifts else 0
-        shifts = list(range(last + 1, min(BANDS, last + 1 + max(SHIFTS, 2 * len(shifts)))))
+    labelled = _relabelled(labelled, _remaining_links(_linkable(opened, sets, scratch), scratch), scratch)
 
     placed = nodes.join(labelled.select("node", "label"), "node", "left").select(
         "digest", "first_id", F.coalesce("label", "node").alias("label")
