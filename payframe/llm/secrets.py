@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,7 @@ SHAPES = [
 ]
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_]{20,}={0,2}")
+_URL_SAFE = re.compile(r"[A-Za-z0-9_-]{20,}={0,2}")
 _DIGITS = "0123456789"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabets from the narrowest; the first that holds a string is its encoding.
@@ -50,6 +51,7 @@ ALPHABETS = [
     _DIGITS + _UPPER.lower(),
     _UPPER + _UPPER.lower() + _DIGITS,
     _UPPER + _UPPER.lower() + _DIGITS + "+/",
+    _UPPER + _UPPER.lower() + _DIGITS + "-_",
     _UPPER + _UPPER.lower() + _DIGITS + "_/",
 ]
 FALSE_DISCOVERIES = 0.05
@@ -91,10 +93,10 @@ def randomness(text: str) -> float | None:
     return min(1.0, 3 * min(uniform, alternating, independent))
 
 
-def random_strings(text: str, level: float = FALSE_DISCOVERIES) -> list[tuple[int, int]]:
-    """Spans of strings in ``text`` that pass as random."""
+def _passing(matches: Iterable[re.Match[str]], level: float) -> list[tuple[int, int]]:
+    """Spans of the matches that pass as random."""
     tested = []
-    for match in _STRING.finditer(text):
+    for match in matches:
         p = randomness(match[0])
         if p is not None:
             tested.append((p * min(1.0, len(match[0]) / 64), match.span()))
@@ -103,6 +105,21 @@ def random_strings(text: str, level: float = FALSE_DISCOVERIES) -> list[tuple[in
     return [span for _, span in tested[rejected:]]
 
 
+def random_strings(text: str, level: float = FALSE_DISCOVERIES) -> list[tuple[int, int]]:
+    """Spans of strings in ``text`` that pass as random.
+
+    A dash can belong to a URL-safe key or stand between a name and a key, so strings with
+    dashes are tested whole and in pieces; spans that overlap become one.
+    """
+    dashed = (match for match in _URL_SAFE.finditer(text) if "-" in match[0])
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(_passing(_STRING.finditer(text), level) + _passing(dashed, level)):
+        if spans and start < spans[-1][1]:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, precedence) of all secrets; kind 'random' never overlaps another."""
     found = []
