@@ -132,10 +132,14 @@ def merkle_manifest(
     )
 
     # The only block of a tree ends at its root; others go up to the top of the whole block.
-    alone = F.max("slot").over(Window.partitionBy("tree")) == 0
-    heights = F.when(alone, F.size(F.filter("levels", lambda nodes: F.size(nodes) > 1))).otherwise(F.lit(block_levels))
-    nodes = blocks.select("tree", "slot", "levels", heights.alias("inner"))
-    nodes = scratch.save(nodes.select("tree", "slot", "inner", F.get(F.get("levels", F.col("inner")), F.lit(0)).alias("node")))
+    natural = F.size(F.filter("levels", lambda nodes: F.size(nodes) > 1))
+    ends = blocks.select("tree", "slot", *[
+        F.struct(height.alias("inner"), F.get(F.get("levels", height), F.lit(0)).alias("node")).alias(name)
+        for name, height in (("short", natural), ("full", F.lit(block_levels)))
+    ])
+    last = blocks.groupBy("tree").agg(F.max("slot").alias("last"))
+    end = F.when(F.col("last") == 0, F.col("short")).otherwise(F.col("full"))
+    nodes = scratch.save(ends.join(last, "tree").select("tree", "slot", end.alias("end")).select("tree", "slot", "end.*"))
     trees = exchange_roots(nodes.drop("inner"), scratch, fanout)
     parts = number_rows(trees.where("slot = 0").select("tree", "top"), ["tree"], name="place")
     parts = scratch.save(parts.select("tree", F.col("top").alias("subroot"), (F.col("place") - 1).alias("part_slot")))

@@ -1,10 +1,10 @@
 """Nearest neighbours by stable projections, a kd-tree and a chi-squared stopping test.
 
 Vectors get one more coordinate that makes the largest inner product the smallest
-distance.  A few Gaussian (2-stable) projections index them in a kd-tree.  A query visits
-the tree's leaves from the nearest on and computes exact scores there.  The squared
-projected distance over the squared true distance is chi-squared; so the search stops once
-a vector nearer than the worst one found would almost surely have been met.
+distance.  A few Gaussian (2-stable) projections index them in a kd-tree.  A query takes its
+neighbours among the projections in the order of their distance there and computes their exact
+scores.  The squared projected distance over the squared true distance is chi-squared; so the
+search stops once a vector nearer than the worst one found would most likely have been met.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from payframe.session import Scratch
 from payframe.sources.tables import table_path
 
 #: Projections; an even number gives the chi-squared distribution a closed form.
-PROJECTIONS = 8
+PROJECTIONS = 16
 #: Vectors of one kd-tree, queries that search it in one task, and vectors of a leaf.
-TREE_VECTORS, TASK_QUERIES, LEAF = 8192, 4096, 64
-#: Chance that a neighbour nearer than the worst one found has been met when a search stops.
-CONFIDENCE = 0.96
+TREE_VECTORS, TASK_QUERIES, LEAF = 65_536, 2048, 256
+#: Chance that a neighbour as far as the worst one found has been met when a search stops.
+#: Nearer ones are met with a larger chance, so more than this share of all is found.
+CONFIDENCE = 0.85
+#: Growth of the squared radius within which projections are looked up.
+WIDEN = 1.25
 
 
 def chi_squared_cdf(x: np.ndarray, freedom: int) -> np.ndarray:
@@ -60,8 +63,8 @@ def kd_leaves(points: np.ndarray, size: int = LEAF) -> list[np.ndarray]:
 def search_tree(
     vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, queries: np.ndarray, own: np.ndarray,
     largest: float, k: int, confidence: float,
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(ids, scores) of each query's ``k`` best vectors, but for the row numbered ``own``.
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+    """(ids, scores) of each query's ``k`` best vectors, but for the row numbered ``own``, and how many were scored.
 
     ``largest`` is the largest squared length of all vectors, also of other trees.
     """
@@ -69,29 +72,52 @@ def search_tree(
     rest = np.sqrt(np.maximum(0, largest - (vectors**2).sum(axis=1)))
     points = vectors @ axes[:-1] + rest[:, None] * axes[-1]
     leaves = kd_leaves(points)
-    low = np.array([points[leaf].min(axis=0) for leaf in leaves])
-    high = np.array([points[leaf].max(axis=0) for leaf in leaves])
+    # Rows are stored leaf by leaf.
+    order = np.concatenate([np.empty(0, np.int64), *leaves])
+    vectors, ids, rows, points = vectors[order], ids[order], rows[order], points[order]
+    edges = np.concatenate([[0], np.cumsum([len(leaf) for leaf in leaves])])
+    spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+    low = np.array([points[span].min(axis=0) for span in spans])
+    high = np.array([points[span].max(axis=0) for span in spans])
+    lengths = (points**2).sum(axis=1)
     ratio = stopping_ratio(PROJECTIONS, confidence)
-    found = []
+    found, scored = [], 0
     for query, number, at in zip(queries, own, queries @ axes[:-1]):
-        gap = np.maximum(0, np.maximum(low - at, at - high))
-        gap = (gap**2).sum(axis=1)
-        order = np.argsort(gap, kind="stable")
+        gap = (np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1)
         length = float((query**2).sum()) + largest
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for i in range(0, len(order), 8):
-            if len(best) == k and gap[order[i]] > ratio * max(length - 2 * scores[-1], 1e-9 * length):
-                break
-            near = np.concatenate([leaves[leaf] for leaf in order[i : i + 8]])
-            near = near[rows[near] != number]
-            new = (vectors[near] * query).sum(axis=1)
+        away, opened, inner = np.full(len(points), math.inf), 0, -1.0
+        order = np.argsort(gap, kind="stable")
+        reach = gap[order]
+        outer = reach[0]
+        while True:
+            # Look up the leaves that the radius reaches and score the vectors in the new ring.
+            last = int(np.searchsorted(reach, outer, side="right"))
+            for leaf in order[opened:last]:
+                span = spans[leaf]
+                away[span] = lengths[span] - 2 * (points[span] @ at) + at @ at
+            opened = max(opened, last)
+            ring = np.flatnonzero((away > inner) & (away <= outer))
+            ring = ring[rows[ring] != number]
+            scored += len(ring)
+            close = vectors[ring] @ query
             if len(best) == k:
-                near, new = near[new >= scores[-1]], new[new >= scores[-1]]
-            best, scores = np.concatenate([best, near]), np.concatenate([scores, new])
+                ring = ring[close >= scores[-1] - 1e-9 * length]
+            elif len(ring) > k:
+                ring = ring[close >= np.partition(close, -k)[-k] - 1e-9 * length]
+            # Summed row by row, equal vectors have equal scores.
+            new = (vectors[ring] * query).sum(axis=1)
+            best, scores = np.concatenate([best, ring]), np.concatenate([scores, new])
             top = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[top], scores[top]
+            best, scores, inner = best[top], scores[top], outer
+            enough = math.inf
+            if len(best) == k:
+                enough = ratio * max(length - 2 * scores[-1], 1e-9 * length)
+            if inner >= enough or (opened == len(leaves) and inner >= away.max()):
+                break
+            outer = min(enough, max(inner * WIDEN, ratio * length / 64))
         found.append((ids[best], scores))
-    return found
+    return found, scored
 
 
 def nearest_neighbours(
@@ -126,6 +152,8 @@ def nearest_neighbours(
 
     keys = ["width", "tree", "task"]
     indexed = rows.withColumn("tree", part(trees)).withColumn("task", every(tasks))
+    # Both sides come from one table; with columns of its own, none of the queries' is taken for unused.
+    asked = asked.select(*[F.col(c).alias(c) for c in asked.columns])
     asked = asked.withColumn("task", part(tasks)).withColumn("tree", every(trees))
 
     def matrix(table: pa.Table) -> np.ndarray:
@@ -137,7 +165,7 @@ def nearest_neighbours(
         if len(index) and len(queries):
             columns = [index.column(c).to_numpy() for c in ("vec_id", "row")]
             own = queries.column("row").to_numpy()
-            found = search_tree(matrix(index), *columns, matrix(queries), own, largest, k, confidence)
+            found, _ = search_tree(matrix(index), *columns, matrix(queries), own, largest, k, confidence)
         sizes = [len(ids) for ids, _ in found]
         together = functools.partial(np.concatenate, dtype=None)
         return pa.table(

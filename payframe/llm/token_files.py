@@ -8,7 +8,7 @@ the escaped ids.  ``place`` orders the pages.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from payframe.llm import simple8b
 from payframe.llm.tokens import WordTable, map_text_slices, packed_column, vocabulary_table
-from payframe.session import scratch_path
+from payframe.session import Scratch, scratch_path
 from payframe.sources.tables import table_path
 
 #: Bytes of text per page; a file has one row for each.
@@ -89,12 +89,42 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     schema = "doc_id bigint, place bigint, in_page bigint, n_tokens bigint, ids binary"
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pages.select("place", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
+    # Read from a table, the offsets show their small size, so that no ids are shuffled to meet them.
+    offsets = Scratch(spark, "token-offsets").save(offsets)
     decoded = pages.select("place", "doc_ids", "counts", "words", "escaped").mapInArrow(run, schema)
     return decoded.join(offsets, "place").select(
         "doc_id", (F.col("before") + F.col("in_page")).alias("start"), "n_tokens", "ids"
     )
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """doc_id and packed ids of a few documents; only the blocks of ids that hold them are decoded.
+
+    Documents that share a doc_id are all returned, unknown doc_ids are ignored.
+    """
+    wanted = set(doc_ids)
+    found = F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<bigint>"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page in batch.to_pylist():
+                words, escaped = (np.frombuffer(page[k], dtype="<u8") for k in ("words", "escaped"))
+                bounds = np.concatenate([[0], np.cumsum(page["counts"])]).tolist()
+                first_words = [*page["block_words"], len(words)]
+                for i, doc_id in enumerate(page["doc_ids"]):
+                    if doc_id in wanted:
+                        first, last = bounds[i] // simple8b.BLOCK, -(-bounds[i + 1] // simple8b.BLOCK)
+                        ids = simple8b.decode(words[first_words[first] : first_words[last]], escaped).astype("<u4")
+                        start = bounds[i] - first * simple8b.BLOCK
+                        ids = ids[start : start + bounds[i + 1] - bounds[i]]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([doc_id]), pa.array([ids.tobytes()], pa.binary())], ["doc_id", "ids"]
+                        )
+
+    pages = spark.read.schema(PAGE).parquet(path).where(found)
+    return pages.select("doc_ids", "counts", "words", "block_words", "escaped").mapInArrow(run, "doc_id bigint, ids binary")
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token file and read it back; one row per document.
 

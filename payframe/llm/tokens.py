@@ -61,8 +61,8 @@ class WordTable:
         known.update(zip(whole, self._encode(whole)))
         tails = {word[len(stem) :] for stem, word in zip(stems, new) if len(stem) < len(word)}
         tail_ids = dict(zip(tails, self._encode_first(list(tails)))) | {"": b""}
-        joined = {w: known[s] + tail_ids[w[len(s) :]] for s, w in zip(stems, new) if len(s) < len(w)}
-        return [known[word] if word in known else joined[word] for word in words]
+        known.update((w, known[s] + tail_ids[w[len(s) :]]) for s, w in zip(stems, new) if len(s) < len(w))
+        return [known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``; null has none."""
