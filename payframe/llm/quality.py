@@ -22,9 +22,12 @@ from pyspark.sql.types import StructType
 from payframe.llm.shingles import mix64, text_slices, words_of
 from payframe.sources.tables import table_path
 
+#: The best grade; the worst is 0.
+TOP_GRADE = 2
 #: Hashed features, and the most rated documents that the model is fitted on.
 FEATURES, TRAINING_DOCS = 1 << 18, 8000
 _BEGINNING = 5
+_CERTAIN = -1e6
 _SHARES = 10
 
 
@@ -63,18 +66,25 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def fit_ordinal(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+def fit_ordinal(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, top: int = TOP_GRADE) -> OrdinalModel:
     """Fit by adaptive gradient steps, first to find the features that matter, then their weights.
 
     The first part pulls weights without evidence to zero; the second keeps the rest.
     Features of fewer than one text in 500 carry no weight, as they say little of new texts.
+
+    Nothing can be learned about a step between grades that has ratings on one side only.
+    Texts take such a step with the chance of the step below it, and the lowest with certainty.
     """
-    levels, width = max(1, int(grades.max(initial=0))), FEATURES + 3 * (_SHARES + 1)
-    reached = grades[:, None] > np.arange(levels)[None, :]
-    share = np.clip(reached.mean(axis=0), 0.01, 0.99) if len(grades) else np.full(levels, 0.5)
+    width = FEATURES + 3 * (_SHARES + 1)
+    steps_known = [step for step in range(top) if 0 < np.count_nonzero(grades > step) < len(grades)]
+    levels = len(steps_known)
+    if not levels:
+        return OrdinalModel(np.zeros(width), np.full(top, _CERTAIN))
+    reached = grades[:, None] > np.array(steps_known)[None, :]
+    share = np.clip(reached.mean(axis=0), 0.01, 0.99)
     model = OrdinalModel(np.zeros(width), np.log(1 - share) - np.log(share))
     useful = np.bincount(features, minlength=width) * 500 >= max(1, len(grades))
-    for steps, sparsity in ((80, 1e-3), (400, 2e-5)) if len(grades) else ():
+    for steps, sparsity in ((80, 1e-3), (400, 2e-5)):
         kept = useful[features]
         owner = np.repeat(np.arange(len(grades)), np.diff(bounds))[kept]
         features, bounds = features[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
@@ -91,13 +101,19 @@ def fit_ordinal(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray) ->
             seen_levels += slope**2
             model.thresholds = np.sort(model.thresholds - rate * slope / np.sqrt(seen_levels))
         useful = model.weights != 0
+    below = np.searchsorted(steps_known, np.arange(top), side="right")
+    model.thresholds = np.concatenate([[_CERTAIN], model.thresholds])[below]
     return model
 
 
-def train_quality(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS) -> OrdinalModel:
+def train_quality(
+    docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS, top: int = TOP_GRADE
+) -> OrdinalModel:
     """Fit a model on rated documents.
 
-    ``ratings`` has ``doc_id`` and ``grade`` (0 is worst).  At most ``most`` of them, chosen
+    ``ratings`` has ``doc_id`` and ``grade`` (0 is worst, ``top`` best).  Without ratings, or
+    with a single grade, the model gives every document the best grade.  Without the best
+    grade, it gives the chance of the best one rated.  At most ``most`` of them, chosen
     by a hash of the doc_id, are joined with ``docs`` and fitted here.
     """
     chosen = ratings.select("doc_id", "grade").where("doc_id is not null and grade is not null").distinct()
@@ -117,7 +133,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, most: int = TRAINING_DOCS
     rows = rated.mapInArrow(run, "grade int, features array<int>").toArrow()
     lists = rows.column("features").combine_chunks()
     bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
-    return fit_ordinal(lists.flatten().to_numpy(), bounds, rows.column("grade").to_numpy())
+    return fit_ordinal(lists.flatten().to_numpy(), bounds, rows.column("grade").to_numpy(), top)
 
 
 def grade_documents(
