@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 # Bounds of BIGINT as doubles: -2**63 is exact, and 2**63 is the first double above the range.
 _BIGINT_LOW = -9.223372036854775808e18
@@ -49,19 +50,31 @@ def truncate_to_int(c: Column | str) -> Column:
     return _col(c).try_cast("int")
 
 
-def sum_parts(c: Column | str) -> dict[str, Column]:
-    """Aggregates that together hold the exact sum of a double column.
+def value_parts(c: Column | str) -> dict[str, Column]:
+    """A double column split into the parts that exact sums add up one by one.
 
-    ``huge`` adds amounts of 1e33 and more as doubles; nothing holds those exactly.
+    ``huge`` holds amounts of 1e33 and more as doubles; nothing holds those exactly.
     """
     c = _col(c)
     small = F.when(F.abs(c) < F.lit(_SMALL_BELOW), c.try_cast(_SMALL_TYPE))
     large = F.when(F.abs(c) >= F.lit(_SMALL_BELOW), c.try_cast(_LARGE_TYPE))
-    return {
-        "small": F.sum(small),
-        "large": F.sum(large),
-        "huge": F.sum(F.when(c.isNotNull() & small.isNull() & large.isNull(), c)),
-    }
+    return {"small": small, "large": large, "huge": F.when(c.isNotNull() & small.isNull() & large.isNull(), c)}
+
+
+def sum_parts(c: Column | str) -> dict[str, Column]:
+    """Aggregates that together hold the exact sum of a double column."""
+    return {name: F.sum(part) for name, part in value_parts(c).items()}
+
+
+def exact_sum(a: Column, b: Column, kind: DataType) -> Column:
+    """``a + b`` in their own type; NULL counts as 0.
+
+    The sum of two decimals of the greatest width would lose a decimal, so they are narrowed first.
+    """
+    if isinstance(kind, DecimalType):
+        narrow = DecimalType(min(kind.precision, 37), kind.scale)
+        a, b = a.cast(narrow), b.cast(narrow)
+    return (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast(kind)
 
 
 def merged_parts(parts: dict[str, Column]) -> dict[str, Column]:

@@ -41,6 +41,12 @@ PAYROLL_COLUMNS = [
 ]
 
 
+def gross_monthly_pay(
+    annual_salary: Column, bonus_pct: Column, meal_allowance: Column, periods: int = PERIODS
+) -> Column:
+    return (annual_salary * (F.lit(1) + bonus_pct / F.lit(100)) + meal_allowance) / F.lit(periods)
+
+
 def net_monthly_pay(
     annual_salary: Column,
     bonus_pct: Column,
@@ -48,8 +54,7 @@ def net_monthly_pay(
     tax_rate: float = TAX_RATE,
     periods: int = PERIODS,
 ) -> Column:
-    gross = annual_salary * (F.lit(1) + bonus_pct / F.lit(100)) + meal_allowance
-    return (gross / F.lit(periods)) * F.lit(1.0 - tax_rate)
+    return gross_monthly_pay(annual_salary, bonus_pct, meal_allowance, periods) * F.lit(1.0 - tax_rate)
 
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:

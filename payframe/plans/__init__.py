@@ -1,5 +1,11 @@
 """Batch jobs.  Every public job takes ``(spark, data_dir)`` plus keyword parameters."""
 
+from payframe.plans.costs import (
+    payroll_cost_bridge,
+    payroll_cost_over_time,
+    salary_at_submission,
+    suspicious_salaries,
+)
 from payframe.plans.hires import (
     append_hires,
     insert_hires_sorted,
@@ -7,8 +13,8 @@ from payframe.plans.hires import (
     prepend_hires,
     roster_maintenance,
 )
-from payframe.plans.history import monthly_payroll, payroll_reconciliation, rosters_as_of
-from payframe.plans.notes import text_edits_report
+from payframe.plans.history import annual_tax_statement, monthly_payroll, payroll_reconciliation, rosters_as_of
+from payframe.plans.notes import index_notes, note_search, search_notes, text_edits_report
 from payframe.plans.pay import (
     net_monthly_pay,
     net_pay_payroll,
@@ -51,6 +57,7 @@ from payframe.plans.roster import (
 )
 
 __all__ = [
+    "annual_tax_statement",
     "append_hires",
     "approx_median_split",
     "approx_salary_quantiles",
@@ -65,6 +72,7 @@ __all__ = [
     "indexation_lines",
     "indexation_report",
     "indexed_threshold_positions",
+    "index_notes",
     "insert_hires_sorted",
     "insert_value_sorted",
     "invalid_hire_batches",
@@ -74,9 +82,12 @@ __all__ = [
     "net_monthly_pay",
     "net_pay_lines",
     "net_pay_payroll",
+    "note_search",
     "number_roster_rows",
     "number_rows_global",
     "parse_pay_submissions",
+    "payroll_cost_bridge",
+    "payroll_cost_over_time",
     "payroll_reconciliation",
     "positions_at_least_global",
     "prepend_hires",
@@ -85,10 +96,13 @@ __all__ = [
     "roster_salary_changes",
     "roster_salary_summary",
     "rosters_as_of",
+    "salary_at_submission",
+    "search_notes",
     "slice_sorted_roster",
     "sort_all_ascending",
     "sort_roster_ascending",
     "split_sorted_at_value",
+    "suspicious_salaries",
     "text_edits_report",
     "threshold_lines",
     "threshold_positions_report",

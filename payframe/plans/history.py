@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payframe.functions.numeric import sum_parts, total_of
 from payframe.operators.cleaning import clean_salary
-from payframe.operators.pay import with_net_pay
+from payframe.operators.pay import TAX_RATE, gross_monthly_pay, with_net_pay
 from payframe.plans.pay import payroll_table, valid_submissions
 from payframe.sources.tables import read_table
 
@@ -80,6 +80,31 @@ def payroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def annual_tax_statement(spark: SparkSession, data_dir: str, year: int = PAYROLL_YEAR) -> DataFrame:
+    """Each employee's gross income, tax and net pay over the months of ``year`` in which pay was due.
+
+    A month's amounts come from the submission in force at its end, also if it arrived late.
+    """
+    valid = with_net_pay(valid_submissions(spark, data_dir))
+    gross = gross_monthly_pay(F.col("annual_salary"), F.col("bonus_pct"), F.col("meal_allowance"))
+    row = F.struct("submitted_at", "submission_id", gross.alias("gross"), F.col("net_monthly_pay").alias("net"))
+    ends = [F.lit(dt.datetime(year + n // 12, n % 12 + 1, 1, tzinfo=dt.timezone.utc)) for n in range(1, 13)]
+    due = F.array_compact(F.array(*[F.max(F.when(F.col("submitted_at") < end, row)) for end in ends]))
+    months = valid.groupBy("emp_id").agg(due.alias("months")).where(F.size("months") > 0)
+
+    def total(amounts: Column) -> Column:
+        return F.aggregate(amounts, F.lit(0.0), lambda sum, amount: sum + amount)
+
+    income = total(F.col("months.gross"))
+    return months.select(
+        "emp_id",
+        F.size("months").cast("bigint").alias("n_months"),
+        income.alias("gross_income"),
+        (income * F.lit(TAX_RATE)).alias("tax"),
+        total(F.col("months.net")).alias("net_pay"),
+    )
+
+
 def monthly_payroll(spark: SparkSession, data_dir: str, year: int = PAYROLL_YEAR) -> DataFrame:
     """Net pay due per employee and month of ``year``, what was payable on time, and the back pay.
 

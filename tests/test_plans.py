@@ -17,6 +17,7 @@ JOBS = [
     "extremes_lines", "net_pay_lines", "roster_salary_summary", "global_salary_summary",
     "net_monthly_pay", "parse_pay_submissions", "approx_salary_quantiles", "approx_median_split",
     "late_entries_report", "roster_salary_changes", "rosters_as_of", "payroll_reconciliation", "monthly_payroll",
+    "annual_tax_statement", "payroll_cost_bridge", "payroll_cost_over_time", "salary_at_submission", "suspicious_salaries",
 ]
 
 
