@@ -10,8 +10,12 @@ the saved offsets, so no row is lost or doubled:
   a snapshot per batch id, which a replayed batch overwrites as well.
 
 A repeated delivery of an entry may arrive at any time, but it carries the original's load
-time.  So new entries are held against the entries already stored for the same load dates,
+time.  So new entries are held against the entries already stored for the same load months,
 and nothing is ever dropped for being late.
+
+Results that later arrivals can change, such as list positions and alerts, are worked out
+from the stored rows whenever they are read; ``current_threshold_hits`` and
+``current_pay_alerts`` are right after every micro-batch.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql.types import StructType
 from payframe.functions.numeric import mean_of, merged_parts, sum_parts, total_of
 from payframe.operators.cleaning import ENTRY_COLUMNS, distinct_entries
 from payframe.operators.pay import PAYROLL_COLUMNS, merge_payroll, parse_submissions, payroll, quarantined
+from payframe.operators.running import running_minimum
 from payframe.operators.stats import SUMMARY_COLUMNS
 from payframe.plans.notes import EDIT_COLUMNS, text_edit_columns
 from payframe.plans.roster import THRESHOLD, positions_at_least
@@ -33,6 +38,11 @@ from payframe.sources.schemas import SCHEMAS
 from payframe.sources.tables import read_table_stream, write_table
 
 _SNAPSHOT = "snapshot="
+#: Days that an employee has to correct an invalid submission.
+CORRECTION_DAYS = 14
+_CHECKED = StructType(
+    [SCHEMAS["pay_submissions"][c] for c in ("submission_id", "emp_id", "submitted_at", "received_at")]
+).add("is_valid", "boolean")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -73,23 +83,37 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored_batches(spark: SparkSession, table: str, columns: StructType) -> DataFrame:
+    """Rows that finished micro-batches appended; one folder each, with the batch id in its name."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    folders = [status.getPath().getParent().toString() for status in found or []]
+    schema = StructType([*columns.fields]).add("batch", "long")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+
+
 def _stored_entries(spark: SparkSession, table: str) -> DataFrame:
-    """Clean entries that ``_store_new_entries`` appended, with their batch and load date."""
-    schema = StructType([*SCHEMAS["roster_entries"].fields]).add("batch", "long").add("load_date", "date")
-    return spark.read.schema(schema).parquet(table)
+    """Clean entries that ``_store_new_entries`` appended, with their batch and load month."""
+    return _stored_batches(spark, table, StructType([*SCHEMAS["roster_entries"].fields]).add("load_month", "date"))
 
 
 def _store_new_entries(table: str) -> Callable[[DataFrame, int], None]:
     """Append each micro-batch's entries that no earlier batch has stored."""
+    month = F.trunc("loaded_at", "month")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = distinct_entries(batch).withColumn("load_date", F.to_date("loaded_at"))
+        fresh = distinct_entries(batch).withColumn("load_month", month)
         if batch_id > 0:
-            dates = [row[0] for row in batch.select(F.to_date("loaded_at")).distinct().collect()]
+            months = [row[0] for row in batch.select(month).distinct().collect()]
             stored = _stored_entries(batch.sparkSession, table)
-            stored = stored.where((F.col("batch") < batch_id) & F.col("load_date").isin(dates))
+            stored = stored.where((F.col("batch") < batch_id) & F.col("load_month").isin(months))
             fresh = fresh.join(stored.select("entry_id"), on="entry_id", how="left_anti")
-        write_table(fresh, f"{table.rstrip('/')}/batch={batch_id}", partition_by=["load_date"])
+        # Few files: a month's rows come together, and a large month is still split.
+        together = fresh.hint("rebalance", "load_month")
+        write_table(together, f"{table.rstrip('/')}/batch={batch_id}", partition_by=["load_month"])
 
     return write
 
@@ -183,10 +207,67 @@ def stream_threshold_hits(
     """Entries at or over the threshold with their list positions among the entries so far.
 
     A position moves whenever an entry with a smaller seq arrives.  So the stream appends
-    each entry once, and positions are numbered when the hits are read.
+    each entry once, and ``current_threshold_hits`` numbers them when the hits are read.
+    """
+    output = output or scratch_path(spark, "stream-entries")
+    stream_roster_load(spark, data_dir, output, checkpoint, max_files_per_trigger)
+    return current_threshold_hits(spark, output, threshold)
+
+
+def current_threshold_hits(spark: SparkSession, output: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Every hit among the entries that ``stream_threshold_hits`` has stored in ``output`` so far.
+
+    May be read at any time, also while the stream runs.
+    """
+    return positions_at_least(_stored_entries(spark, output).select(*ENTRY_COLUMNS), threshold)
+
+
+def uncorrected_pay_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    days: int = CORRECTION_DAYS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Alerts for invalid pay submissions that their employee did not correct within ``days``.
+
+    The stream appends what it has read of each submission; ``current_pay_alerts`` gives the
+    alerts so far.
+    """
+    output = output or scratch_path(spark, "stream-submissions")
+    checkpoint = checkpoint or scratch_path(spark, "stream-submissions-checkpoint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = parse_submissions(batch.dropDuplicates(["submission_id"])).select(*_CHECKED.fieldNames())
+        write_table(checked, f"{output.rstrip('/')}/batch={batch_id}")
+
+    source = read_table_stream(spark, data_dir, "pay_submissions", max_files_per_trigger)
+    _run(source.writeStream.foreachBatch(write), checkpoint)
+    return current_pay_alerts(spark, output, days)
+
+
+def current_pay_alerts(spark: SparkSession, output: str, days: int = CORRECTION_DAYS) -> DataFrame:
+    """Alerts due among the submissions that ``uncorrected_pay_alerts`` has stored in ``output`` so far.
+
+    An invalid submission is due ``days`` after it was received, if by then no valid one of the
+    same employee with a later ``submitted_at`` has been received.  Time is that of the latest
+    submission received.  May be read at any time, also while the stream runs; an alert can go
+    again only if a correction that was received in time arrives late on the stream.
     """
-    stored = stream_roster_load(spark, data_dir, output, checkpoint, max_files_per_trigger)
-    return positions_at_least(stored, threshold)
+    stored = _stored_batches(spark, output, _CHECKED).drop("batch")
+    alert_at = F.col("received_at") + F.expr(f"interval {days * 24} hours")
+    # In falling order of submission, the least receipt so far is that of the first correction.
+    corrected = F.when(F.col("is_valid"), F.col("received_at")).alias("corrected_at")
+    rows = stored.select(F.struct("emp_id").alias("employee"), "submission_id", "submitted_at", "received_at", "is_valid", corrected)
+    latest = [F.desc("submitted_at"), F.desc("submission_id")]
+    known = running_minimum(rows, "corrected_at", latest, ["employee"]).withColumn("alert_at", alert_at)
+    now = stored.agg(F.max("received_at").alias("now"))
+    open_ones = known.where(~F.col("is_valid") & (F.col("corrected_at").isNull() | (F.col("corrected_at") >= F.col("alert_at"))))
+    due = open_ones.join(F.broadcast(now), F.col("alert_at") <= F.col("now"))
+    return due.dropDuplicates(["submission_id"]).select(
+        "submission_id", "employee.emp_id", "submitted_at", "received_at", "alert_at"
+    )
 
 
 def stream_pay_ingest(

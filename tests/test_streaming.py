@@ -10,7 +10,7 @@ import pytest
 
 from payframe import plans, streaming
 from compare import rows
-from tables import split_table
+from tables import split_table, ts, write_tables
 
 
 def _same(a, b):
@@ -66,3 +66,45 @@ def test_pay_quarantine_holds_each_invalid_submission_once(spark, sf0001, scratc
     _release(held, folder)
     streaming.stream_pay_ingest(spark, data, output=f"{scratch}/p", quarantine_output=q, checkpoint=f"{scratch}/c", max_files_per_trigger=1)
     _same(streaming.read_snapshot(spark, q), plans.quarantine_pay_submissions(spark, sf0001, output=f"{scratch}/qb"))
+
+
+def test_threshold_hits_move_up_while_entries_arrive(spark, sf0001, scratch):
+    """Between runs, the hits are those of all entries so far; the table's end arrives first."""
+    data, out, ckpt = f"{scratch}/data", f"{scratch}/out", f"{scratch}/ckpt"
+    held, folder = _stage(sf0001, data, "roster_entries", parts=3, first=0)
+    seen = []
+    for part in sorted(os.listdir(held), reverse=True):
+        shutil.move(os.path.join(held, part), folder)
+        streaming.stream_threshold_hits(spark, data, output=out, checkpoint=ckpt)
+        so_far = f"{scratch}/so-far-{len(seen)}"
+        os.makedirs(so_far)
+        os.symlink(folder, f"{so_far}/roster_entries.parquet")
+        _same(streaming.current_threshold_hits(spark, out), plans.threshold_positions_report(spark, so_far))
+        seen.append({r.entry_id: r.position for r in streaming.current_threshold_hits(spark, out).collect()})
+    assert len(seen) == 3
+    assert any(seen[-1][entry] > position for entry, position in seen[0].items())
+
+
+def _submission(number, emp, salary, submitted, received):
+    """A made-up submission; times are minutes."""
+    return (number, emp, salary, "0", "0", ts(submitted), ts(received), "api")
+
+
+def test_alerts_follow_corrections_at_the_limit(spark, scratch):
+    limit = 14 * 24 * 60
+    rows = [
+        _submission(1, 1, "x", 0, 10), _submission(2, 1, "100", 5, 10 + limit),  # corrected at the limit: too late
+        _submission(3, 2, "x", 0, 10), _submission(4, 2, "100", 5, 9 + limit),  # just in time
+        _submission(5, 3, "100", 0, 5), _submission(6, 3, "x", 1, 6),  # the valid one is older
+        _submission(7, 4, "x", 3, 9), _submission(8, 4, "100", 3, 2),  # same moment, larger id, received before
+        _submission(9, None, "100", 0, 1), _submission(9, None, "100", 0, 1),  # nobody can correct it
+        _submission(10, 5, "x", 0, 11),  # not due yet
+    ]
+    for i, order in enumerate([rows, rows[::-1]]):
+        data, out, ckpt = (f"{scratch}/{name}{i}" for name in ("data", "out", "ckpt"))
+        held, folder = _stage(write_tables(spark, f"{scratch}/all{i}", pay_submissions=order), data, "pay_submissions", 4, 2)
+        streaming.uncorrected_pay_alerts(spark, data, output=out, checkpoint=ckpt, max_files_per_trigger=1)
+        _release(held, folder)
+        streaming.uncorrected_pay_alerts(spark, data, output=out, checkpoint=ckpt, max_files_per_trigger=1)
+        found = streaming.current_pay_alerts(spark, out).collect()
+        assert sorted(r.submission_id for r in found) == [1, 6, 9]
