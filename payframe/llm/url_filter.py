@@ -1,9 +1,8 @@
 """URL filter: rules on host and path, and a classifier for the urls that no rule decides.
 
 The classifier is a logistic regression on hashed character n-grams of host and path.  It
-learns from a small table of labelled urls.  The default table puts words that sites of a
-wanted or an unwanted kind carry in their names into the same few forms of url, so only
-the words tell the verdicts apart.
+learns from a small table of labelled urls.  Where there is none, ``graded_urls`` makes one
+from the pages themselves: a url is to be blocked if its page's text is of poor quality.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payframe.llm.quality import OrdinalModel, grade_documents, label_grades, train_quality
 from payframe.session import Scratch
 from payframe.sources.tables import table_path
 
@@ -31,26 +31,8 @@ RULES = [
 ]
 #: Most labelled urls that the classifier learns from.
 TRAINING_URLS = 5000
-#: Words in names of gambling, drug, adult, loan, advertising and piracy sites.
-UNWANTED = """
-    adult ads adserver affiliate bet bets betting bingo bonus camgirls cams casino cheap cialis click
-    clicks coupons crack cracked dating escort farm forex free gamble hookup jackpot keygen loans lottery
-    meds nude payday pharma pills poker popunder porn prize promo replica sex sexy slots spam sweepstakes
-    torrent tracker track traffic viagra warez weightloss win winner xxx
-""".split()
-#: Words in names of ordinary sites.
-WANTED = """
-    academy archive art atlas baker biology books bridge britannica chemistry church city college community
-    cooking council culture daily data design docs earth economy energy engineering family film forest forum
-    garden gazette geography guide health herald heritage history home hospital institute journal kitchen
-    language law library lecture letters local magazine maps market math medicine meteo mountain museum music
-    nature news observer ocean opera orchestra paper parliament people philosophy physics planet poetry post
-    press project radio recipes report research review river school science society software space sport stone
-    story studio teacher theatre times tour town travel tribune university village water weather wiki women
-    wood world writers zeitung zoo thing other there nation ration another mother tension bering hering
-""".split()
-#: Forms of the urls in the default training table.
-URL_FORMS = ["{}.com/en/1", "www.{}.net/de/2", "blog.the-{}.org/fr/3", "m.{}-online.com/es/4", "my{}.net/", "{}.org/en/5.html"]
+#: Parts of a page that are not its text, then any other tag.
+_HIDDEN, _TAG = r"(?is)<!--.*?-->|<(script|style|nav|header|footer)\b.*?</\1>", r"(?s)<[^>]*>"
 
 
 def url_host(url: Column) -> Column:
@@ -74,26 +56,23 @@ def deciding_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*fits)
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The default training table: url and verdict."""
-    rows = [
-        ("https://" + form.format(word), verdict)
-        for verdict, words in (("block", UNWANTED), ("allow", WANTED))
-        for word in words
-        for form in URL_FORMS
-    ]
-    return spark.createDataFrame(rows, "url string, verdict string")
+def graded_urls(pages: DataFrame, model: OrdinalModel, most: int = TRAINING_URLS) -> DataFrame:
+    """Labelled urls (``url``, ``verdict``) of up to ``most`` rows of ``pages`` (``url``, ``html``), by their text's grade."""
+    chosen = pages.select("url").where("url is not null").distinct().orderBy(F.xxhash64("url")).limit(most)
+    text = F.regexp_replace(F.regexp_replace("html", _HIDDEN, " "), _TAG, " ")
+    texts = pages.join(F.broadcast(chosen), "url").select(F.lit(0).cast("bigint").alias("doc_id"), "url", text.alias("text"))
+    graded = grade_documents(texts, model, carry=["url"])
+    return graded.select("url", F.when(F.col("kept"), "allow").otherwise("block").alias("verdict"))
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labelled: DataFrame | None = None
+    pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]] = RULES
 ) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``): page_id, host, path, rule, verdict, p_block.
 
     ``labelled`` (``url``, ``verdict``) is what the classifier learns from, up to
-    ``TRAINING_URLS`` distinct urls chosen by a hash; ``labelled_urls`` by default.  If these
-    know one verdict only, it holds for all; with no label at all every url is allowed.  A
-    null or malformed url has an empty host and path and is judged like any other.  Rows may
+    ``TRAINING_URLS`` distinct ones chosen by a hash.  If these know one verdict only, it holds
+    for all; with no label at all every url is allowed.  A null or malformed url has an empty host and path and is judged like any other.  Rows may
     repeat; other columns are not read.
     """
 
@@ -102,7 +81,7 @@ def judge_urls(
         return split.withColumn("text", F.concat(F.lit("^"), "host", "path", F.lit("$")))
 
     judged = parts(pages, "page_id").withColumn("fit", deciding_rule(rules))
-    known = parts(labelled or labelled_urls(pages.sparkSession), "verdict").select("text", "verdict")
+    known = parts(labelled, "verdict").select("text", "verdict")
     sample = (
         known.where("verdict is not null")
         .distinct()
@@ -131,5 +110,6 @@ def judge_urls(
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the urls of all pages."""
-    return judge_urls(spark.read.parquet(table_path(data_dir, "pages")))
+    """Judge the urls of all pages; what no rule decides is learned from pages graded like documents."""
+    pages, docs, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("pages", "documents", "labels"))
+    return judge_urls(pages, graded_urls(pages, train_quality(docs, label_grades(labels))))
