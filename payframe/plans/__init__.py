@@ -55,6 +55,7 @@ from payframe.plans.roster import (
     split_sorted_at_value,
     threshold_positions_report,
 )
+from payframe.plans.submissions import employees_by_period, payroll_rollup, submission_sessions
 
 __all__ = [
     "annual_tax_statement",
@@ -66,6 +67,7 @@ __all__ = [
     "count_at_most_by_roster",
     "deviation_lines",
     "deviation_report",
+    "employees_by_period",
     "extremes_lines",
     "global_deviation_from_mean",
     "global_salary_summary",
@@ -89,6 +91,7 @@ __all__ = [
     "payroll_cost_bridge",
     "payroll_cost_over_time",
     "payroll_reconciliation",
+    "payroll_rollup",
     "positions_at_least_global",
     "prepend_hires",
     "quarantine_pay_submissions",
@@ -102,6 +105,7 @@ __all__ = [
     "sort_all_ascending",
     "sort_roster_ascending",
     "split_sorted_at_value",
+    "submission_sessions",
     "suspicious_salaries",
     "text_edits_report",
     "threshold_lines",

@@ -13,6 +13,7 @@ import pytest
 
 from payframe import plans
 from conftest import data_root
+from tables import ts, write_tables
 
 LOW, HIGH = -(2**31), 2**31 - 1
 
@@ -176,3 +177,23 @@ def test_rosters_and_payrolls_looking_back(spark, entries):
         total, pay = (float(sum(map(Fraction, map(repr, salaries)))) if salaries else None), paid.get(emp)
         rows.append((emp, len(held[emp]), total, pay, None if None in (total, pay) else pay / 1000 - total))
     _check(spark, "payroll_reconciliation", rows)
+
+
+def test_employees_by_period_within_three_standard_errors(spark):
+    folder, exact = os.path.join(data_root(), "sf0.01"), defaultdict(set)
+    for s in pq.read_table(os.path.join(folder, "pay_submissions.parquet")).to_pylist():
+        day = s["submitted_at"].date()
+        if s["emp_id"] is not None:
+            exact["week", day - dt.timedelta(days=day.weekday())].add(s["emp_id"])
+            exact["month", day.replace(day=1)].add(s["emp_id"])
+            exact["year", day.replace(month=1, day=1)].add(s["emp_id"])
+    found = {(r.period, r.starts_on): r.n_employees for r in plans.employees_by_period(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - len(ids)) <= max(1, 0.05 * len(ids)) for k, ids in exact.items())
+
+
+def test_submissions_more_than_the_gap_apart_open_a_new_session(spark, scratch):
+    minutes = [0, 7 * 1440, 14 * 1440 + 1]
+    rows = [(i, 1, "1", "0", "0", ts(m), ts(m), "api") for i, m in enumerate(minutes)]
+    folder = write_tables(spark, scratch, pay_submissions=rows)
+    assert sorted(r.n_submissions for r in plans.submission_sessions(spark, folder).collect()) == [1, 2]

@@ -18,6 +18,7 @@ JOBS = [
     "net_monthly_pay", "parse_pay_submissions", "approx_salary_quantiles", "approx_median_split",
     "late_entries_report", "roster_salary_changes", "rosters_as_of", "payroll_reconciliation", "monthly_payroll",
     "annual_tax_statement", "payroll_cost_bridge", "payroll_cost_over_time", "salary_at_submission", "suspicious_salaries",
+    "submission_sessions", "payroll_rollup",
 ]
 
 
