@@ -15,6 +15,8 @@ BLOCK = 1024
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], dtype=np.int64)
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], dtype=np.int64)
 _TOP = np.uint64(60)
+#: Bits of every number below 65536; most ids are.
+_BITS = np.maximum(np.frexp(np.arange(1 << 16))[1], 1).astype(np.uint8)
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -22,18 +24,20 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.asarray(ids, dtype=np.uint64)
     blocks = -(-len(ids) // BLOCK)
     width = np.full(blocks * BLOCK, 255, dtype=np.uint8)
-    width[: len(ids)] = np.maximum(np.frexp(ids.astype(np.float64))[1], 1)
+    width[: len(ids)] = _BITS[ids & np.uint64(0xFFFF)]
+    large = np.flatnonzero(ids > 0xFFFF)
+    width[large] = np.frexp(ids[large].astype(np.float64))[1]
     width = width.reshape(blocks, BLOCK)
 
     # The widest of the next `count` ids, for ever larger counts; the last that fits wins.
-    selector = np.where(width <= 60, len(COUNTS) - 1, 0).astype(np.int64)
+    selector = np.where(width <= 60, len(COUNTS) - 1, 0).astype(np.uint8)
     widest, reach = width, 1
     for chosen in range(len(COUNTS) - 2, 0, -1):
         more = COUNTS[chosen] - reach
         ahead = np.full_like(widest, 255)
         ahead[:, :-more] = widest[:, more:]
         widest, reach = np.maximum(widest, ahead), COUNTS[chosen]
-        selector[widest <= WIDTHS[chosen]] = chosen
+        np.putmask(selector, widest <= WIDTHS[chosen], chosen)
 
     # Step through all blocks at once, a word at a time.
     starts = np.zeros((blocks, BLOCK), dtype=bool)
@@ -46,7 +50,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         block, place = block[going], place[going]
 
     at = np.flatnonzero(starts)
-    chosen = selector.reshape(-1)[at]
+    chosen = selector.reshape(-1)[at].astype(np.int64)
     words = chosen.astype(np.uint64) << _TOP
     for s in np.unique(chosen):
         rows = np.flatnonzero(chosen == s)

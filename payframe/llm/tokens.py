@@ -33,6 +33,8 @@ class WordTable:
     ``encode`` gives the ids of words, ``encode_first`` those of words that start a text.
     A text that matches ``odd`` is cut by ``split``, any other one at each space.
     ``closing`` lists characters that, at the end of a word, are pieces of their own.
+    With ``any_space``, a run of spaces and line breaks means one space; with ``any_case``,
+    capitals mean small letters.
     """
 
     def __init__(
@@ -42,31 +44,49 @@ class WordTable:
         odd: str,
         encode_first: Callable[[list[str]], list[bytes]] | None = None,
         closing: str = "",
+        any_space: bool = False,
+        any_case: bool = False,
     ) -> None:
         self._encode, self._split, self._odd = encode, split, odd
         self._encode_first, self._closing = encode_first, closing
+        self._any_space, self._any_case = any_space, any_case
         self._known: dict[str, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[bytes]:
+        if len(self._known) > KNOWN_WORDS:
+            self._known.clear()
+        packed = list(map(self._known.get, words))
+        new = [i for i, ids in enumerate(packed) if ids is None]
+        for i, ids in zip(new, self._new_ids([words[i] for i in new])):
+            packed[i] = ids
+        return packed
+
+    def _new_ids(self, words: list[str]) -> list[bytes]:
+        """Encode words that are not known yet, and remember them."""
         known = self._known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
         if not self._closing:
-            known.update(zip(new, self._encode(new)))
-            return [known[word] for word in words]
-        stems = [word.rstrip(self._closing) for word in new]
-        stems = [s if s[-1:].isalnum() else word for s, word in zip(stems, new)]
+            found = self._encode(words)
+            known.update(zip(words, found))
+            return found
+        stems = [word.rstrip(self._closing) for word in words]
+        # In small letters, a dotted capital I ends in a mark, which would join what follows.
+        stems = [s if s[-1:].lower()[-1:].isalnum() else word for s, word in zip(stems, words)]
+        ends = [word[len(stem) :] for stem, word in zip(stems, words)]
+        if self._any_case:
+            stems = [s.lower() if s.isascii() and s.isalpha() else s for s in stems]
         whole = [stem for stem in set(stems) if stem not in known]
         known.update(zip(whole, self._encode(whole)))
-        tails = {word[len(stem) :] for stem, word in zip(stems, new) if len(stem) < len(word)}
-        tail_ids = dict(zip(tails, self._encode_first(list(tails)))) | {"": b""}
-        known.update((w, known[s] + tail_ids[w[len(s) :]]) for s, w in zip(stems, new) if len(s) < len(w))
-        return [known[word] for word in words]
+        tails = list(set(ends) - {""})
+        tail_ids = dict(zip(tails, self._encode_first(tails))) | {"": b""}
+        found = [known[stem] + tail_ids[end] if end else known[stem] for stem, end in zip(stems, ends)]
+        known.update(zip(words, found))
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``; null has none."""
         texts = pc.fill_null(texts, "")
+        if self._any_space:
+            texts = pc.replace_substring_regex(texts, "[ \n]*\n[ \n]*|  +", " ")
         odd = pc.match_substring_regex(texts, self._odd)
         if pc.any(odd).as_py():
             split = [
@@ -144,7 +164,9 @@ def vocabulary_table(vocabulary: bytes) -> WordTable:
         _WORD_START.split,
         odd="  ",
         encode_first=encode_first,
-        closing=",.;:!?",
+        closing=",.;:!?$#&*%)",
+        any_space=encode_first(["a \n b"]) == encode_first(["a b"]),
+        any_case=encode_first(["A"]) == encode_first(["a"]),
     )
 
 
