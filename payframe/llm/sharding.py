@@ -3,16 +3,19 @@
 Equal texts form an atomic group.  The groups are ordered by their text's digest, and the
 smallest shard capacity is searched for which filling shard after shard, group by group,
 places all groups; the order is then cut where that filling starts a new shard.  The
-search needs the sizes of whole stretches of groups and, where a cut falls, of single
-groups; so the session's driver holds one row per stretch and the few stretches with cuts.
+search looks up cuts in the sizes of whole stretches of groups, then in those of the blocks
+of one stretch, then in one block.  So the session's driver holds a few short lists, however
+many groups there are.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,30 +23,26 @@ from payframe.operators.numbering import number_rows
 from payframe.session import Scratch
 from payframe.sources.tables import table_path
 
-#: Groups per stretch, on average.
-STRETCH_GROUPS = 50_000
+#: Most stretches that the groups are dealt to, and groups per block of a stretch.
+STRETCHES, BLOCK_GROUPS = 4000, 50_000
 
 
-def smallest_capacity(totals: np.ndarray, sizes_of, shards: int, largest: int) -> list[tuple[int, int]]:
-    """Cuts of the best partition as (stretch, place in it), each the start of a new shard.
+def smallest_capacity(total: int, largest: int, first_over: Callable[[int], tuple[int, object]], shards: int) -> list:
+    """The groups that start a new shard in the best partition.
 
-    ``totals`` has the size of each stretch, ``sizes_of(i)`` the running totals of its
-    groups, and ``largest`` is the size of the largest group.
+    ``total`` is the size of all groups and ``largest`` that of the largest one.
+    ``first_over(limit)`` gives the first group at whose end the running total is over
+    ``limit``, behind the size of all groups before it.
     """
-    ends = np.cumsum(totals)
 
-    def cuts(capacity: int) -> list[tuple[int, int]]:
+    def cuts(capacity: int) -> list:
         found, filled = [], 0
-        while filled + capacity < ends[-1]:
-            stretch = int(np.searchsorted(ends, filled + capacity, side="right"))
-            before = int(ends[stretch] - totals[stretch])
-            running = sizes_of(stretch)
-            place = int(np.searchsorted(running, filled + capacity - before, side="right"))
-            found.append((stretch, place))
-            filled = before + (int(running[place - 1]) if place else 0)
+        while filled + capacity < total:
+            filled, group = first_over(filled + capacity)
+            found.append(group)
         return found
 
-    low = max(largest, math.ceil(ends[-1] / shards))
+    low = max(largest, math.ceil(total / shards))
     high = low + largest
     while low < high:
         middle = (low + high) // 2
@@ -54,7 +53,21 @@ def smallest_capacity(totals: np.ndarray, sizes_of, shards: int, largest: int) -
     return cuts(low)
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, stretch_groups: int = STRETCH_GROUPS) -> DataFrame:
+def _ordered_groups(groups: DataFrame, stretches: int, block_groups: int) -> DataFrame:
+    """``groups`` by digest, with the ``stretch`` and the ``block`` each lies in."""
+    place = F.monotonically_increasing_id()  # the partition, then 33 bits for the row in it
+    blocks = groups.repartitionByRange(stretches, "digest").sortWithinPartitions("digest").withColumn("place", place)
+    return blocks.select(
+        F.shiftright("place", 33).alias("stretch"),
+        F.floor(F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) / block_groups).alias("block"),
+        "digest",
+        "size",
+    )
+
+
+def assign_shards(
+    docs: DataFrame, shards: int = 8, stretches: int = STRETCHES, block_groups: int = BLOCK_GROUPS
+) -> DataFrame:
     """Put every row of ``docs`` (``doc_id``, ``text``) into a shard; sizes come out near equal.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law ('bytes'),
@@ -75,24 +88,32 @@ def assign_shards(docs: DataFrame, shards: int = 8, stretch_groups: int = STRETC
         )
     )
     groups = scratch.save(rows.groupBy("digest").agg(F.sum("size").alias("size")))
-    stretches = max(1, round(groups.count() / stretch_groups))
-    ordered = scratch.save(
-        groups.repartitionByRange(stretches, "digest").withColumn("stretch", F.spark_partition_id())
-    )
-    totals = ordered.groupBy("stretch").agg(F.sum("size"), F.max("size")).orderBy("stretch").collect()
-
-    @functools.lru_cache(maxsize=2 * shards)
-    def stretch(i: int) -> tuple[np.ndarray, list[bytes]]:
-        found = ordered.where(F.col("stretch") == totals[i][0]).select("digest", "size").toArrow()
-        found = found.sort_by("digest")
-        return np.cumsum(found.column("size").to_numpy()), found.column("digest")
+    stretches = min(stretches, 1 + groups.count() // block_groups)
+    ordered = scratch.save(_ordered_groups(groups, stretches, block_groups))
+
+    @functools.lru_cache(maxsize=4 * shards)
+    def parts(*within: object) -> tuple[pa.ChunkedArray, np.ndarray]:
+        """The stretches, the blocks of one, or the groups of one block, and their running totals."""
+        levels, found = ["stretch", "block", "digest"], ordered
+        for level, value in zip(levels, within):
+            found = found.where(F.col(level) == value)
+        level = levels[len(within)]
+        sizes = found.groupBy(level).agg(F.sum("size").alias("size")).toArrow().sort_by(level)
+        return sizes[level], np.cumsum(sizes["size"].to_numpy())
+
+    def first_over(limit: int) -> tuple[int, bytes]:
+        before, within = 0, ()
+        while len(within) < 3:
+            keys, ends = parts(*within)
+            i = int(np.searchsorted(ends, limit - before, side="right"))
+            before += int(ends[i - 1]) if i else 0
+            within += (keys[i].as_py(),)
+        return before, within[-1]
 
     shard = F.lit(0)
-    if totals:
-        sizes = np.array([t[1] for t in totals], dtype=np.int64)
-        cuts = smallest_capacity(sizes, lambda i: stretch(i)[0], shards, max(t[2] for t in totals))
-        for i, place in cuts:
-            first = stretch(i)[1][place].as_py()
+    total, largest = groups.agg(F.sum("size"), F.max("size")).first()
+    if total:
+        for first in smallest_capacity(total, largest, first_over, shards):
             shard = shard + (F.col("digest") >= F.lit(bytearray(first))).cast("int")
     placed = number_rows(rows.withColumn("shard", shard), ["digest", "row"], ["shard"], name="slot")
     return placed.select(
