@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,19 +92,28 @@ def assign_shards(
     stretches = min(stretches, 1 + groups.count() // block_groups)
     ordered = scratch.save(_ordered_groups(groups, stretches, block_groups))
 
+    blocks = scratch.save(ordered.groupBy("stretch", "block").agg(F.sum("size").alias("size")).coalesce(1))
+    totals = blocks.groupBy("stretch").agg(F.sum("size").alias("size"), F.count("*").alias("blocks")).toArrow()
+    undivided = set(totals.filter(pc.equal(totals["blocks"], 1))["stretch"].to_pylist())
+
     @functools.lru_cache(maxsize=4 * shards)
-    def parts(*within: object) -> tuple[pa.ChunkedArray, np.ndarray]:
+    def parts(*within: int) -> tuple[pa.ChunkedArray, np.ndarray]:
         """The stretches, the blocks of one, or the groups of one block, and their running totals."""
-        levels, found = ["stretch", "block", "digest"], ordered
-        for level, value in zip(levels, within):
-            found = found.where(F.col(level) == value)
-        level = levels[len(within)]
-        sizes = found.groupBy(level).agg(F.sum("size").alias("size")).toArrow().sort_by(level)
-        return sizes[level], np.cumsum(sizes["size"].to_numpy())
+        key = ["stretch", "block", "digest"][len(within)]
+        if key == "stretch":
+            found = totals
+        elif key == "block":
+            found = blocks.where(F.col("stretch") == within[0]).select(key, "size").toArrow()
+        else:
+            found = ordered.where((F.col("stretch") == within[0]) & (F.col("block") == within[1])).select(key, "size").toArrow()
+        found = found.sort_by(key)
+        return found[key], np.cumsum(found["size"].to_numpy())
 
     def first_over(limit: int) -> tuple[int, bytes]:
         before, within = 0, ()
         while len(within) < 3:
+            if len(within) == 1 and within[0] in undivided:
+                within += (0,)
             keys, ends = parts(*within)
             i = int(np.searchsorted(ends, limit - before, side="right"))
             before += int(ends[i - 1]) if i else 0
