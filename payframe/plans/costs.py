@@ -7,8 +7,9 @@ salary came into force, with the one before.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payframe.functions.numeric import exact_sum, sum_parts, total_of, value_parts
@@ -25,6 +26,14 @@ SUSPICIOUS_FACTOR = 10
 PARTS = ["small", "large", "huge"]
 
 
+def _in_order() -> WindowSpec:
+    """Recorded salaries of a position, oldest first.  All windows share this order, so rows are sorted once.
+
+    In Spark's order a NULL revision_id, the entry's own, comes before any other.
+    """
+    return Window.partitionBy("entry_id").orderBy("recorded_at", "revision_id", "salary")
+
+
 def _recorded_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries of entries and of revisions as delivered; only an entry's own has its ``position``."""
     entries = read_table(spark, data_dir, "roster_entries").select(
@@ -36,30 +45,34 @@ def _recorded_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     revisions = read_table(spark, data_dir, "salary_revisions").select("entry_id", "recorded_at", "revision_id", "salary")
     both = clean_salary(entries.unionByName(revisions, allowMissingColumns=True))
-    position = F.max("position").over(Window.partitionBy("entry_id"))
+    position = F.max("position").over(_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return both.withColumn("own", F.col("position").isNotNull()).withColumn("position", position).where("position is not null")
 
 
-def salary_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_steps(
+    spark: SparkSession, data_dir: str, period: Callable[[Column], Column] = lambda moment: moment
+) -> DataFrame:
     """Every moment at which a position opened or another salary came into force there.
 
     Returns entry_id, roster_id, emp_id, changed_at, opened (true for the position's first
     row), previous_salary and salary, NULL where there was or is none.  A NULL salary leaves the
     earlier one in force; at equal times the newest revision counts, and any revision comes
-    before the entry's own salary.
+    before the entry's own salary.  ``period`` maps moments to longer periods, such as months, in the
+    same order; a step then leads from the last salary before a period to the last one in it.
     """
-    recorded = _recorded_salaries(spark, data_dir)
-    # In Spark's order of structs a NULL revision_id, the entry's own, comes before any other.
-    in_force = F.when(F.col("salary").isNotNull(), F.struct("recorded_at", "revision_id", "salary"))
+    recorded, in_order = _recorded_salaries(spark, data_dir), _in_order()
     # What was recorded before the position opened comes into force with it.
-    moment = F.greatest("recorded_at", "position.opened_at")
-    moments = recorded.groupBy("entry_id", "position", moment.alias("changed_at")).agg(F.max(in_force).alias("latest"))
-    in_order = Window.partitionBy("entry_id").orderBy("changed_at")
-    known = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, 0))["salary"]
-    steps = moments.select("*", known.alias("salary"), (F.row_number().over(in_order) == 1).alias("opened"))
-    steps = steps.withColumn("previous_salary", F.lag("salary").over(in_order))
-    return steps.where(F.col("opened") | ~F.col("salary").eqNullSafe(F.col("previous_salary"))).select(
-        "entry_id", "position.roster_id", "position.emp_id", "changed_at", "opened", "previous_salary", "salary"
+    changed_at = period(F.greatest("recorded_at", "position.opened_at"))
+    known = F.last("salary", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    moments = recorded.withColumns({"changed_at": changed_at, "in_force": known})
+    following = F.lead(F.struct("changed_at")).over(in_order)
+    moments = moments.withColumn("following", following).where(~F.col("following").eqNullSafe(F.struct("changed_at")))
+    steps = moments.withColumns(
+        {"opened": F.row_number().over(in_order) == 1, "previous_salary": F.lag("in_force").over(in_order)}
+    )
+    return steps.where(F.col("opened") | ~F.col("in_force").eqNullSafe(F.col("previous_salary"))).select(
+        "entry_id", "position.roster_id", "position.emp_id", "changed_at", "opened", "previous_salary",
+        F.col("in_force").alias("salary"),
     )
 
 
@@ -94,14 +107,14 @@ def payroll_cost_bridge(spark: SparkSession, data_dir: str, year: int = PAYROLL_
     The opening total plus new positions, raises and cuts gives the closing total.  A roster has
     rows from the month on in which its first entry was recorded.
     """
-    start, end = (dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (year, year + 1))
-    before = dt.date(year - 1, 12, 1)
-    steps = salary_steps(spark, data_dir).where(F.col("changed_at") < F.lit(end))
-    month = F.when(F.col("changed_at") < F.lit(start), F.lit(before)).otherwise(F.trunc("changed_at", "month"))
-    # A position's change over a month is that from its first salary in it to its last.
-    moves = steps.groupBy("entry_id", "roster_id", month.alias("month")).agg(
-        F.min_by("previous_salary", "changed_at").alias("previous_salary"), F.max_by("salary", "changed_at").alias("salary")
-    )
+    start = dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)
+    before, end = dt.date(year - 1, 12, 1), dt.date(year + 1, 1, 1)
+
+    def month(moment: Column) -> Column:
+        return F.when(moment < F.lit(start), F.lit(before)).otherwise(F.trunc(moment, "month"))
+
+    # A position's change over a month is that from its last salary before to its last in it.
+    moves = salary_steps(spark, data_dir, month).withColumnRenamed("changed_at", "month").where(F.col("month") < F.lit(end))
     old, new = F.col("previous_salary"), F.col("salary")
     kinds = {"new": old.isNull(), "raises": new > old, "cuts": new < old}
     sums = [f"{kind}_{part}" for kind in kinds for part in PARTS]

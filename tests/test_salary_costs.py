@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payframe import plans
 from payframe.operators.running import exact_medians, running_minimum, running_sums
+from payframe.plans.costs import salary_steps
 from tables import ts, write_tables
 
 
@@ -79,6 +80,16 @@ def test_cost_bridge_adds_up(spark, sf0001):
     assert bridge.where("roster_id is null").count() == 12
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_salary_steps_sort_their_rows_once(spark, history):
+    """Every further sort would hold all rows of a task in memory once more."""
+    plan = _plan(salary_steps(spark, history[0]))
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
+
+
 def test_running_sums_and_medians_of_a_group_over_many_ranges(spark):
     draw = random.Random(2)
     values = [(1, i, draw.randint(1, 60) / 4) for i in range(5000)] + [(2, i, float(i)) for i in range(4)] + [(3, 0, None)]
