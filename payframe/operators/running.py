@@ -17,6 +17,8 @@ from payframe.functions.numeric import exact_sum
 from payframe.session import Scratch
 
 _RANGE = "_rs_range"
+#: About how many rows a task sorts, however many there are in all.
+_TASK_ROWS = 500_000
 
 
 def _running(
@@ -29,16 +31,19 @@ def _running(
 ) -> DataFrame:
     scratch = Scratch(df.sparkSession, "running")
     groups = list(partition_by)
-    ranged = df.repartitionByRange(*groups, *order_by)
-    placed = scratch.save(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    # Stored rows can be counted, and need not be computed once more to find the bounds of the ranges.
+    rows = scratch.save(df)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, rows.count() // _TASK_ROWS + 1)
+    placed = scratch.save(rows.repartitionByRange(tasks, *groups, *order_by).withColumn(_RANGE, F.spark_partition_id()))
+    scratch.drop(rows)
     earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     per_range = placed.groupBy(_RANGE, *groups).agg(*[gather(F.col(c)).alias(c) for c in columns])
     before = per_range.select(_RANGE, *groups, *[gather(F.col(c)).over(earlier).alias(f"_rs_{c}") for c in columns])
     so_far = Window.partitionBy(_RANGE, *groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    joined = placed.join(scratch.save(before), [_RANGE, *groups])
-    found = {
-        c: put_together(gather(F.col(c)).over(so_far), F.col(f"_rs_{c}"), per_range.schema[c].dataType) for c in columns
-    }
+    # Earlier totals are joined after the sort, which then holds narrower rows.
+    local = placed.repartition(tasks, _RANGE, *groups).withColumns({c: gather(F.col(c)).over(so_far) for c in columns})
+    joined = local.join(scratch.save(before), [_RANGE, *groups])
+    found = {c: put_together(F.col(c), F.col(f"_rs_{c}"), per_range.schema[c].dataType) for c in columns}
     return joined.withColumns(found).select(df.columns)
 
 

@@ -90,6 +90,17 @@ def test_salary_steps_sort_their_rows_once(spark, history):
     assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
 
 
+def test_running_sums_spread_over_tasks_by_their_number_of_rows(spark, monkeypatch):
+    """A fixed number of tasks would hold more and more rows in memory."""
+    monkeypatch.setattr("payframe.operators.running._TASK_ROWS", 100)
+    table = spark.range(3000).select((F.col("id") % 3).alias("g"), "id", F.lit(1).alias("n"))
+    found = running_sums(table, ["n"], ["id"], ["g"])
+    plan = _plan(found)
+    assert "_rs_range" in plan and ", 31), REPARTITION_BY_NUM" in plan
+    assert plan.index("Join") < plan.index("Window")
+    assert found.where(F.col("n") != F.expr("id div 3 + 1")).count() == 0 and found.count() == 3000
+
+
 def test_running_sums_and_medians_of_a_group_over_many_ranges(spark):
     draw = random.Random(2)
     values = [(1, i, draw.randint(1, 60) / 4) for i in range(5000)] + [(2, i, float(i)) for i in range(4)] + [(3, 0, None)]
