@@ -36,13 +36,19 @@ def _running(
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, rows.count() // _TASK_ROWS + 1)
     placed = scratch.save(rows.repartitionByRange(tasks, *groups, *order_by).withColumn(_RANGE, F.spark_partition_id()))
     scratch.drop(rows)
-    earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*groups).orderBy(_RANGE)
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     per_range = placed.groupBy(_RANGE, *groups).agg(*[gather(F.col(c)).alias(c) for c in columns])
-    before = per_range.select(_RANGE, *groups, *[gather(F.col(c)).over(earlier).alias(f"_rs_{c}") for c in columns])
+    before = per_range.select(
+        _RANGE, *groups, *[gather(F.col(c)).over(earlier).alias(f"_rs_{c}") for c in columns],
+        F.row_number().over(by_range).alias("_rs_place"),
+    )
+    # At most one group of a range began in an earlier one, so this table stays small with any number of groups.
+    before = scratch.save(before.where("_rs_place > 1").drop("_rs_place"))
     so_far = Window.partitionBy(_RANGE, *groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     # Earlier totals are joined after the sort, which then holds narrower rows.
     local = placed.repartition(tasks, _RANGE, *groups).withColumns({c: gather(F.col(c)).over(so_far) for c in columns})
-    joined = local.join(scratch.save(before), [_RANGE, *groups])
+    joined = local.join(before, [_RANGE, *groups], "left")
     found = {c: put_together(F.col(c), F.col(f"_rs_{c}"), per_range.schema[c].dataType) for c in columns}
     return joined.withColumns(found).select(df.columns)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from payframe import plans
 from payframe.operators.running import exact_medians, running_minimum, running_sums
 from payframe.plans.costs import salary_steps
+from payframe.session import Scratch
 from tables import ts, write_tables
 
 
@@ -101,6 +102,16 @@ def test_running_sums_spread_over_tasks_by_their_number_of_rows(spark, monkeypat
     assert found.where(F.col("n") != F.expr("id div 3 + 1")).count() == 0 and found.count() == 3000
 
 
+def test_running_sums_join_only_groups_that_began_in_an_earlier_range(spark, monkeypatch):
+    """Totals of all groups would take memory in every task."""
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, df: saved.append(save(self, df)) or saved[-1])
+    table = spark.range(4000).select(F.struct(F.expr("id div 2").alias("k")).alias("g"), "id", F.lit(1).alias("n"))
+    found = running_sums(table, ["n"], ["id"], ["g"])
+    assert saved[-1].count() < saved[-2].select("_rs_range").distinct().count()
+    assert found.where(F.col("n") != F.expr("id % 2 + 1")).count() == 0 and found.count() == 4000
+
+
 def test_running_sums_and_medians_of_a_group_over_many_ranges(spark):
     draw = random.Random(2)
     values = [(1, i, draw.randint(1, 60) / 4) for i in range(5000)] + [(2, i, float(i)) for i in range(4)] + [(3, 0, None)]
