@@ -58,6 +58,17 @@ def test_salary_at_submission(spark, history):
         assert row.roster_salary == (float(sum(Fraction(repr(s)) for s in salaries)) if salaries else None)
 
 
+def test_submissions_and_salaries_of_many_employees_are_stored_once(spark, scratch, monkeypatch):
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, df: saved.append(save(self, df)) or saved[-1])
+    entries = [(i, 1, i, i, 100.0 + i, ts(i), ts(i)) for i in range(100)]
+    asked = [(i, i, "1200", "0", "0", ts(i), ts(i), "api") for i in range(100)]
+    folder = write_tables(spark, scratch, roster_entries=entries, salary_revisions=[], pay_submissions=asked)
+    found = plans.salary_at_submission(spark, folder)
+    assert [table.count() for table in saved] == [200, 0] and _plan(found).count("Exchange") == 1
+    assert {(r.submission_id, r.n_positions, r.roster_salary) for r in found.collect()} == {(i, 1, 100.0 + i) for i in range(100)}
+
+
 def test_cost_over_time(spark, history):
     folder, entries, revisions, _ = history
     want = set()
